@@ -1,0 +1,32 @@
+"""Positions in a total order without moving every row to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in the order ``order``.
+
+    A window without a partition would pull all rows into one task.  Instead
+    the rows are range-partitioned on the order keys (equal keys land in one
+    partition), numbered within their partition, and shifted by the row count
+    of all earlier partitions.  Only one row per partition travels to a
+    single task, and that table is broadcast back.  Ties in ``order`` get
+    distinct, arbitrary positions, so callers order by a unique key.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
+    numbered = ranged.withColumn("_local", local)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import curves, extracts
+from cohortlens.operators import counts, curves, extracts, sellers, trailing, views
 from cohortlens.plans import tables
 
 
@@ -67,3 +67,125 @@ def cohort_ultimates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def annual_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves.annual_curves(_events(spark, base_dir), _origs(spark, base_dir))
+
+
+def _curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarterly_curves(spark, base_dir)
+
+
+def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.counts_by_quarter(_curves(spark, base_dir))
+
+
+def _seller_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.counts_by_quarter_seller(_events(spark, base_dir))
+
+
+def _seller_firsts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extracts.first_observations(tables.panel(spark, base_dir), extra=("seller",))
+
+
+def trailing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trailing.trailing_rates(_curves(spark, base_dir))
+
+
+def trailing_rates_full_denominator(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trailing.trailing_rates_full_denominator(
+        _curves(spark, base_dir), originations_by_quarter(spark, base_dir))
+
+
+def counts_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _counts(spark, base_dir)
+
+
+def repurchase_upb_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.repurchase_upb_by_quarter(_curves(spark, base_dir))
+
+
+def quarter_over_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.quarter_over_quarter_change(_counts(spark, base_dir))
+
+
+def record_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.record_quarters(_counts(spark, base_dir))
+
+
+def event_share_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.event_share_by_age(_curves(spark, base_dir))
+
+
+def cohort_event_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.cohort_event_age_summary(_events(spark, base_dir))
+
+
+def purpose_repurchase_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    panel = tables.panel(spark, base_dir)
+    return counts.purpose_repurchase_rates(panel, extracts.first_observations(panel))
+
+
+def counts_by_quarter_seller(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _seller_counts(spark, base_dir)
+
+
+def seller_repurchase_upb_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_repurchase_upb_by_quarter(_events(spark, base_dir))
+
+
+def seller_cohort_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_cohort_rates(_events(spark, base_dir), _seller_firsts(spark, base_dir))
+
+
+def seller_quarterly_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_quarterly_curves(_events(spark, base_dir), _seller_firsts(spark, base_dir))
+
+
+def seller_trailing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trailing.trailing_rates(seller_quarterly_curves(spark, base_dir), by=("seller",))
+
+
+def seller_event_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_event_share(_seller_counts(spark, base_dir))
+
+
+def top_sellers_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.top_sellers_by_quarter(_seller_counts(spark, base_dir))
+
+
+def seller_event_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_event_span(_seller_counts(spark, base_dir))
+
+
+def seller_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sellers.seller_list(_seller_counts(spark, base_dir))
+
+
+def seller_history(spark: SparkSession, base_dir: str, seller: str | None = None) -> DataFrame:
+    return sellers.seller_history(_seller_counts(spark, base_dir), seller)
+
+
+def rates_at_age(spark: SparkSession, base_dir: str, age: int = 3) -> DataFrame:
+    return views.rates_at_age(annual_curves(spark, base_dir), age)
+
+
+def annual_series(spark: SparkSession, base_dir: str, metric: str = views.DEFAULT_METRIC) -> DataFrame:
+    return views.annual_series(annual_curves(spark, base_dir), metric)
+
+
+def quarterly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.quarterly_series(recent_curves(spark, base_dir))
+
+
+def trailing_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.trailing_series(trailing_rates(spark, base_dir))
+
+
+def count_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.count_series(_counts(spark, base_dir))
+
+
+def milestone_rates_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.milestone_rates_wide(annual_curves(spark, base_dir))
+
+
+def cohort_rank_at_age(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    return views.cohort_rank_at_age(_curves(spark, base_dir), k)

@@ -55,6 +55,8 @@ def duck_run(base_dir: str, sql: str):
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
