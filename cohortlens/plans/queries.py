@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, extracts, sellers, trailing, views
-from cohortlens.plans import tables
+from cohortlens.operators import counts, curves, delivery, extracts, sellers, trailing, views
+from cohortlens.plans import ingest, tables
+from cohortlens.session import run_dir
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,3 +190,40 @@ def milestone_rates_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_rank_at_age(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     return views.cohort_rank_at_age(_curves(spark, base_dir), k)
+
+
+def load_panel_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.load_panel_from_lines(tables.lines(spark, base_dir), run_dir(spark, "panel_from_lines"))
+
+
+def load_panel_from_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.load_panel_from_archives(tables.archives(spark, base_dir), run_dir(spark, "panel_from_archives"))
+
+
+def upsert_panel_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.upsert_panel_deliveries(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
+                                          run_dir(spark, "panel_upsert"))
+
+
+def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.quarantine_report(tables.lines(spark, base_dir))
+
+
+def delivery_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.validation_summary(tables.lines(spark, base_dir))
+
+
+def late_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.late_deliveries(tables.lines(spark, base_dir))
+
+
+def restatement_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.restatements(tables.panel(spark, base_dir), tables.lines(spark, base_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.duplicate_lines_report(tables.lines(spark, base_dir))
+
+
+def archive_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.manifest(tables.archives(spark, base_dir))
