@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, delivery, extracts, sellers, trailing, views
-from cohortlens.plans import ingest, tables
+from cohortlens.operators import counts, curves, delivery, estimates, extracts, quality, sellers, trailing, views
+from cohortlens.plans import ingest, reporting, tables
 from cohortlens.session import run_dir
 
 
@@ -227,3 +227,68 @@ def duplicate_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.manifest(tables.archives(spark, base_dir))
+
+
+def month_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.month_parse_audit(tables.panel(spark, base_dir))
+
+
+def panel_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.panel_duplicate_rows(tables.panel(spark, base_dir))
+
+
+def negative_age_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_age_events(tables.panel(spark, base_dir))
+
+
+def repeated_events_per_loan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_events_per_loan(tables.panel(spark, base_dir))
+
+
+def loan_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.loan_month_gaps(tables.panel(spark, base_dir))
+
+
+def panel_month_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.panel_month_volume(tables.panel(spark, base_dir))
+
+
+def seller_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.seller_name_variants(tables.panel(spark, base_dir))
+
+
+def loan_terminal_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.loan_terminal_status(tables.panel(spark, base_dir))
+
+
+def zero_balance_mix_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.zero_balance_mix_by_quarter(tables.panel(spark, base_dir))
+
+
+def approx_distinct_loans_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_distinct_loans_by_cohort(tables.panel(spark, base_dir))
+
+
+def approx_event_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_event_age_quantiles(tables.panel(spark, base_dir))
+
+
+def sampled_cohort_rates(spark: SparkSession, base_dir: str, fraction: float = 0.1) -> DataFrame:
+    return estimates.sampled_cohort_rates(tables.panel(spark, base_dir), fraction)
+
+
+def panel_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.panel_partitioned_export(tables.panel(spark, base_dir), run_dir(spark, "panel_export"))
+
+
+def export_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.export_report_files(_counts(spark, base_dir), run_dir(spark, "report_files"))
+
+
+def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.refresh_reports(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
+                                     run_dir(spark, "refresh"))
+
+
+def run_stored_query(spark: SparkSession, base_dir: str, text: str | None = None) -> DataFrame:
+    return reporting.run_stored_query(spark, tables.panel(spark, base_dir), text)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions import parse_month
 from cohortlens.sources.layout import PANEL_COLUMNS, panel_schema
@@ -67,4 +68,4 @@ def read_by_orig_year(spark: SparkSession, table_root: str) -> DataFrame:
     folder = current_version(spark, table_root)
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
-    return spark.read.schema(panel_schema().add("orig_year", "int")).parquet(folder)
+    return spark.read.schema(panel_schema().add("orig_year", T.IntegerType())).parquet(folder)
