@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import counts, curves, delivery, estimates, extracts, quality, sellers, trailing, views
 from cohortlens.plans import ingest, reporting, tables
 from cohortlens.session import run_dir
+from cohortlens.streaming import jobs as streams
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,3 +293,39 @@ def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stored_query(spark: SparkSession, base_dir: str, text: str | None = None) -> DataFrame:
     return reporting.run_stored_query(spark, tables.panel(spark, base_dir), text)
+
+
+def _landed(spark: SparkSession, base_dir: str, purpose: str) -> tuple[str, str]:
+    root = run_dir(spark, purpose)
+    streams.stage_lines(tables.lines(spark, base_dir), f"{root}/landing")
+    return f"{root}/landing", f"{root}/out"
+
+
+def stream_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing, out = _landed(spark, base_dir, "stream_ingest")
+    streams.ingest(streams.line_stream(spark, landing), out)
+    return streams.ingested_panel(spark, out)
+
+
+def stream_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing, out = _landed(spark, base_dir, "stream_event_counts")
+    streams.event_counts(streams.line_stream(spark, landing), out)
+    return streams.current_counts(spark, out)
+
+
+def stream_seller_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing, out = _landed(spark, base_dir, "stream_seller_counts")
+    streams.event_counts(streams.line_stream(spark, landing), out, by_seller=True)
+    return streams.current_counts(spark, out, by_seller=True)
+
+
+def stream_dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing, out = _landed(spark, base_dir, "stream_dedupe")
+    streams.dedupe_lines(streams.line_stream(spark, landing), out)
+    return streams.deduped_lines(spark, out, landing)
+
+
+def stream_loan_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing, out = _landed(spark, base_dir, "stream_latest_status")
+    streams.loan_latest_status(streams.line_stream(spark, landing), out)
+    return streams.latest_status(spark, out)
