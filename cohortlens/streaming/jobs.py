@@ -33,10 +33,14 @@ LINES_SCHEMA = ("line_id bigint, archive_name string, member_name string, line_n
 
 
 def stage_lines(lines: DataFrame, landing_dir: str, files: int = 4) -> None:
-    """Lay delivered lines out as Parquet files in a landing folder, by delivery time."""
+    """Add delivered lines as new Parquet files to a landing folder, by delivery time.
+
+    New deliveries are appended as new files, which is how a file stream
+    source sees them arrive.
+    """
     ordered = lines.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
     ordered.repartitionByRange(files, "delivered_at", "line_id").sortWithinPartitions(
-        "delivered_at", "line_id").write.parquet(landing_dir)
+        "delivered_at", "line_id").write.mode("append").parquet(landing_dir)
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 2) -> DataFrame:
