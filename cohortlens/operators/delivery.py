@@ -88,11 +88,18 @@ def restatement_changes(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     A column is changed when the record differs from at least one matching
     panel row (NULL equals NULL); ``act_period`` is compared as a month, so
     it never differs.  Columns are listed in layout order.
+
+    The panel is first cut down to the loan-months that were delivered, by a
+    semi-join on the narrow (loan, month) key set; only those rows, with all
+    their columns, then meet the full records.  The wide panel is never
+    shuffled or broadcast as a whole.
     """
     records = dated_records(parsed).select("line_id", "act_month", *[
         F.col(c).alias(f"r_{c}") for c in PANEL_COLUMNS])
-    keyed_panel = panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period")).where(
-        F.col("_month").isNotNull() & F.col("loan_id").isNotNull())
+    delivered = records.select(F.col("r_loan_id").alias("loan_id"), F.col("act_month").alias("_month")).distinct()
+    keyed_panel = (panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))
+                   .where(F.col("_month").isNotNull() & F.col("loan_id").isNotNull())
+                   .join(delivered, ["loan_id", "_month"], "left_semi"))
     joined = records.join(
         keyed_panel,
         (F.col("r_loan_id") == F.col("loan_id")) & (F.col("act_month") == F.col("_month")),
