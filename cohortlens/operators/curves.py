@@ -78,8 +78,66 @@ def recent_curves(curves: DataFrame, since: date = RECENT_SINCE) -> DataFrame:
     return curves.where(F.col("orig_quarter") >= F.lit(since))
 
 
-def _dated_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("orig_year").isNotNull() & F.col("loan_age").isNotNull())
+_CUMULATIVE = ("cum_count", "cum_upb", "cum_orig_upb_at_terminal")
+_ULTIMATE = ("ult_repurchase_loan_count", "ult_repurchase_upb", "ult_orig_upb_at_terminal")
+_POINT = "struct<age:int,pad:boolean>"
+
+
+def year_age_frame(events: DataFrame, inclusive: bool = False,
+                   milestones: Sequence[int] = ()) -> DataFrame:
+    """The annual age grid with running totals, built from one aggregation.
+
+    Events with an origination year are summed per (orig_year, loan_age),
+    NULL ages included.  Windows over each year then give, on every fact row,
+    the running totals over dated ages, the year's totals over all ages, the
+    year's oldest age and the next fact age; one window over the whole fact
+    table (one row per year and age, so bounded by the calendar) gives the
+    overall oldest age.  Each fact row at a positive age then emits the grid
+    ages from its own age up to the next fact age, carrying its totals
+    forward; the year's first positive fact also emits the leading ages
+    (totals NULL) and, when ``milestones`` are given, the milestone ages the
+    grid does not reach (``_pad`` true).  The panel is scanned once and
+    nothing is joined back to itself.
+
+    Grid ages run from 1 to the smaller of the year's oldest age and the
+    overall oldest age minus one (``inclusive``: the year's oldest age).
+    """
+    facts = (events.where(F.col("orig_year").isNotNull())
+             .groupBy("orig_year", "loan_age").agg(*[_sum0(c) for c in _MEASURES]))
+    by_year = Window.partitionBy("orig_year")
+    ordered = by_year.orderBy(F.asc_nulls_first("loan_age"))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.col("loan_age").isNotNull()
+    framed = facts.select(
+        "orig_year", "loan_age", *_MEASURES,
+        *[F.sum(F.when(dated, F.col(m))).over(running).alias(c) for m, c in zip(_MEASURES, _CUMULATIVE)],
+        *[F.sum(m).over(by_year).cast("bigint").alias(u) for m, u in zip(_MEASURES, _ULTIMATE)],
+        F.max("loan_age").over(by_year).alias("loan_age_max"),
+        F.min(F.when(F.col("loan_age") >= 1, F.col("loan_age"))).over(by_year).alias("_first"),
+        F.lead("loan_age").over(ordered).alias("_next"),
+    ).withColumn("_overall", F.max("loan_age").over(Window.partitionBy()))
+    upper = F.col("loan_age_max") if inclusive else F.least(F.col("loan_age_max"), F.col("_overall") - 1)
+    first = F.col("loan_age") == F.col("_first")
+    start = F.when(first, F.lit(1)).otherwise(F.col("loan_age"))
+    end = F.least(F.coalesce(F.col("_next") - 1, upper), upper)
+    none = F.array().cast(f"array<{_POINT}>")
+    ages = F.when((F.col("loan_age") >= 1) & (start <= end), F.transform(
+        F.sequence(start, end), lambda x: F.struct(x.alias("age"), F.lit(False).alias("pad"))))
+    pads = none
+    if milestones:
+        marks = F.array(*[F.lit(int(m)) for m in milestones])
+        pads = F.when(first & (upper >= 1), F.transform(
+            F.filter(marks, lambda m: m > upper), lambda m: F.struct(m.alias("age"), F.lit(True).alias("pad"))))
+    points = F.concat(F.coalesce(ages, none), F.coalesce(pads, none))
+    laid = framed.select("*", F.explode(points).alias("_g"))
+    at_fact = ~F.col("_g.pad") & (F.col("_g.age") == F.col("loan_age"))
+    carried = ~F.col("_g.pad") & (F.col("_g.age") >= F.col("loan_age"))
+    return laid.select(
+        "orig_year", F.col("_g.age").alias("loan_age"), "loan_age_max", F.col("_g.pad").alias("_pad"),
+        *[F.when(at_fact, F.col(m)).alias(m) for m in _MEASURES],
+        *[F.when(carried, F.col(c)).alias(c) for c in _CUMULATIVE],
+        *_ULTIMATE,
+    )
 
 
 def cohort_age_grid(events: DataFrame, inclusive: bool = False) -> DataFrame:
@@ -88,51 +146,21 @@ def cohort_age_grid(events: DataFrame, inclusive: bool = False) -> DataFrame:
     Ages run from 1 to the smaller of the year's oldest event age and the
     overall oldest event age minus one, so the overall oldest age gets no
     row; a year whose range is empty has no rows.  With ``inclusive`` each
-    year's grid reaches its own oldest age.  Only the needed ages are
-    generated; the overall maximum is a one-row broadcast, never collected.
+    year's grid reaches its own oldest age.
     """
-    dated = _dated_events(events)
-    per_year = dated.groupBy("orig_year").agg(F.max("loan_age").alias("loan_age_max"))
-    if inclusive:
-        upper = F.col("loan_age_max")
-        with_upper = per_year
-    else:
-        overall = dated.agg(F.max("loan_age").alias("_overall_max"))
-        with_upper = per_year.crossJoin(F.broadcast(overall))
-        upper = F.least(F.col("loan_age_max"), F.col("_overall_max") - 1)
-    ages = F.when(upper >= 1, F.sequence(F.lit(1), upper))
-    return with_upper.select("orig_year", F.explode(ages).alias("loan_age"), "loan_age_max")
-
-
-def age_facts(events: DataFrame) -> DataFrame:
-    """Per (orig_year, loan_age): summed measures and running totals over all ages."""
-    facts = _dated_events(events).groupBy("orig_year", "loan_age").agg(*[_sum0(c) for c in _MEASURES])
-    w = _running(["orig_year"], "loan_age")
-    return facts.select(
-        "orig_year", "loan_age", *_MEASURES,
-        F.sum("loan_count").over(w).alias("cum_count"),
-        F.sum("repurchase_upb").over(w).alias("cum_upb"),
-        F.sum("orig_upb_at_terminal").over(w).alias("cum_orig_upb_at_terminal"),
-    )
+    return year_age_frame(events, inclusive).select("orig_year", "loan_age", "loan_age_max")
 
 
 def cumulative_by_age(events: DataFrame, inclusive: bool = False) -> DataFrame:
     """Running totals laid on the age grid, carried forward over gaps.
 
-    Totals accumulate over all fact ages (zero and negative included) *before*
-    the grid join, then the last known total is carried forward along the
-    grid, so ages before the first positive fact age stay NULL.  The per-age
-    sums stay NULL in gaps.
+    Totals accumulate over all fact ages (zero and negative included) before
+    they are laid on the grid, and the last known total is carried forward
+    along it, so ages before the first positive fact age stay NULL.  The
+    per-age sums stay NULL in gaps.
     """
-    grid = cohort_age_grid(events, inclusive)
-    laid = grid.join(age_facts(events), ["orig_year", "loan_age"], "left")
-    w = _running(["orig_year"], "loan_age")
-    return laid.select(
-        "orig_year", "loan_age", "loan_age_max", *_MEASURES,
-        F.last("cum_count", ignorenulls=True).over(w).alias("cum_count"),
-        F.last("cum_upb", ignorenulls=True).over(w).alias("cum_upb"),
-        F.last("cum_orig_upb_at_terminal", ignorenulls=True).over(w).alias("cum_orig_upb_at_terminal"),
-    )
+    return year_age_frame(events, inclusive).select(
+        "orig_year", "loan_age", "loan_age_max", *_MEASURES, *_CUMULATIVE)
 
 
 def cohort_ultimates(events: DataFrame, origs: DataFrame) -> DataFrame:
@@ -140,11 +168,7 @@ def cohort_ultimates(events: DataFrame, origs: DataFrame) -> DataFrame:
     ult = (
         events.where(F.col("orig_year").isNotNull())
         .groupBy("orig_year")
-        .agg(
-            F.coalesce(F.sum("loan_count"), F.lit(0)).cast("bigint").alias("ult_repurchase_loan_count"),
-            F.coalesce(F.sum("repurchase_upb"), F.lit(0)).cast("bigint").alias("ult_repurchase_upb"),
-            F.coalesce(F.sum("orig_upb_at_terminal"), F.lit(0)).cast("bigint").alias("ult_orig_upb_at_terminal"),
-        )
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(u) for m, u in zip(_MEASURES, _ULTIMATE)])
     )
     sizes = (
         origs.where(F.col("orig_year").isNotNull())
@@ -171,12 +195,19 @@ def annual_curves(events: DataFrame, origs: DataFrame,
     The balance remainder subtracts a percent on the balance at repurchase
     from an ultimate on the original balance, as published; differences are
     not rounded again.  Each year present gets a row at every milestone age it
-    lacks, NULL apart from its keys.
+    lacks, NULL apart from its keys.  The grid, totals and padding come from
+    :func:`year_age_frame` (one pass over the events); origination totals per
+    year are a calendar-bounded broadcast.
     """
-    cum = cumulative_by_age(events).drop("loan_count")
-    joined = cohort_ultimates(events, origs).join(cum, "orig_year", "inner")
+    sizes = (
+        origs.where(F.col("orig_year").isNotNull())
+        .groupBy("orig_year")
+        .agg(_sum0("orig_loan_count"), _sum0("orig_upb"))
+    )
+    joined = year_age_frame(events, milestones=milestones).join(broadcast_calendar(sizes), "orig_year", "inner")
     rated = joined.select(
-        *[c for c in ANNUAL_COLUMNS if c in joined.columns],
+        "orig_year", "loan_age", "_pad", *_ULTIMATE, "orig_loan_count", "orig_upb", "loan_age_max",
+        "repurchase_upb", "orig_upb_at_terminal", *_CUMULATIVE,
         percent("ult_repurchase_loan_count", "orig_loan_count").alias("ult_repurch_rate"),
         percent("cum_count", "orig_loan_count").alias("age_repurch_rate"),
         percent("ult_orig_upb_at_terminal", "orig_upb").alias("ult_repurch_upb_rate"),
@@ -186,11 +217,9 @@ def annual_curves(events: DataFrame, origs: DataFrame,
         "age_ult_diff": F.col("ult_repurch_rate") - F.col("age_repurch_rate"),
         "age_ult_upb_diff": F.col("ult_repurch_upb_rate") - F.col("age_repurch_upb_rate"),
     })
-    rated = rated.select(*ANNUAL_COLUMNS)
-    marks = F.array(*[F.lit(int(m)) for m in milestones])
-    wanted = rated.select("orig_year").distinct().select("orig_year", F.explode(marks).alias("loan_age"))
-    padding = wanted.join(rated, ["orig_year", "loan_age"], "left_anti")
-    return rated.unionByName(padding, allowMissingColumns=True)
+    keys = ("orig_year", "loan_age")
+    return rated.select(*keys, *[
+        F.when(~F.col("_pad"), F.col(c)).alias(c) for c in ANNUAL_COLUMNS if c not in keys])
 
 
 # Reference statement of quarterly_curves.
