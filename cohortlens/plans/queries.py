@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import counts, curves, delivery, estimates, extracts, quality, sellers, trailing, views
 from cohortlens.plans import ingest, reporting, tables
-from cohortlens.session import run_dir
+from cohortlens.session import materialize, run_dir
 from cohortlens.streaming import jobs as streams
 
 
@@ -80,7 +80,9 @@ def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _seller_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sellers.counts_by_quarter_seller(_events(spark, base_dir))
+    # The quarter list, the seller list and the counts all read the event
+    # extract; it is materialized once instead of rescanning the panel per branch.
+    return sellers.counts_by_quarter_seller(materialize(_events(spark, base_dir)))
 
 
 def _seller_firsts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,8 +94,9 @@ def trailing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trailing_rates_full_denominator(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trailing.trailing_rates_full_denominator(
-        _curves(spark, base_dir), originations_by_quarter(spark, base_dir))
+    origs = materialize(_origs(spark, base_dir))
+    curves_ = curves.quarterly_curves(_events(spark, base_dir), origs)
+    return trailing.trailing_rates_full_denominator(curves_, extracts.originations_by_quarter(origs))
 
 
 def counts_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:

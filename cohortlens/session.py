@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write a small shared intermediate to the checkpoint folder and read it from there.
+
+    Spark plans every consumer of a DataFrame separately, so an extract used
+    by several branches of one report would otherwise be recomputed (and the
+    panel rescanned) once per branch.  A reliable checkpoint runs the extract
+    once, survives executor loss and cuts the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
