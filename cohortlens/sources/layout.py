@@ -1,6 +1,6 @@
 """The 108-field positional layout of the monthly loan-performance files.
 
-Raw files carry no header, so field order is the contract.  The list below
+Raw files carry no header, so field order defines the columns.  The list below
 gives every field's column name and Spark type in file order: text fields are
 strings (leading zeros matter, e.g. zero-balance code ``'06'``), money fields
 ``decimal(18,2)``, the two note rates ``decimal(9,4)`` and counts, terms,
@@ -125,7 +125,7 @@ PANEL_LAYOUT: list[tuple[str, str]] = [
 
 PANEL_COLUMNS: list[str] = [name for name, _ in PANEL_LAYOUT]
 
-# The columns the contract-level reports and ingest checks return, in order.
+# The core record columns that ingest checks and loaded-panel reads return, in order.
 CORE_COLUMNS: list[str] = [
     "loan_id", "act_period", "seller", "orig_date", "orig_rate", "orig_upb",
     "current_upb", "loan_age", "dti", "dlq_status", "zero_bal_code",
