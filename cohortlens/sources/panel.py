@@ -22,8 +22,12 @@ from cohortlens.sources.published import current_version, publish
 
 
 def read_panel_text(spark: SparkSession, path: str) -> DataFrame:
-    """Parse every line of the text files under ``path`` (validation columns included)."""
-    raw = spark.read.text(path).select(F.col("value").alias("line"),
+    """Parse every line of the text files under ``path`` (validation columns included).
+
+    Lines are split at ``\\n`` only, so a carriage return stays part of its
+    line and validation removes one trailing CR as for delivered lines.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"),
                                        F.col("_metadata.file_path").alias("source_file"))
     return parse_lines(raw)
 

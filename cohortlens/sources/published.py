@@ -59,3 +59,17 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     return spark.read.parquet(folder)
+
+
+def register_table(spark: SparkSession, name: str, table_root: str, schema=None) -> DataFrame:
+    """Point catalog table ``name`` at the newest committed version of a table.
+
+    The old definition is dropped and a new one created over the committed
+    folder (the data itself is not touched), so SQL users see the replacement
+    as a whole.
+    """
+    folder = current_version(spark, table_root)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {table_root}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
