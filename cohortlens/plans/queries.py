@@ -310,25 +310,30 @@ def stream_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.ingested_panel(spark, out)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def stream_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out = _landed(spark, base_dir, "stream_event_counts")
-    streams.event_counts(streams.line_stream(spark, landing), out)
+    streams.event_counts(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.current_counts(spark, out)
 
 
 def stream_seller_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out = _landed(spark, base_dir, "stream_seller_counts")
-    streams.event_counts(streams.line_stream(spark, landing), out, by_seller=True)
+    streams.event_counts(streams.line_stream(spark, landing), out, by_seller=True,
+                         state_partitions=_state_partitions(spark))
     return streams.current_counts(spark, out, by_seller=True)
 
 
 def stream_dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out = _landed(spark, base_dir, "stream_dedupe")
-    streams.dedupe_lines(streams.line_stream(spark, landing), out)
+    streams.dedupe_lines(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.deduped_lines(spark, out, landing)
 
 
 def stream_loan_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out = _landed(spark, base_dir, "stream_latest_status")
-    streams.loan_latest_status(streams.line_stream(spark, landing), out)
+    streams.loan_latest_status(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.latest_status(spark, out)

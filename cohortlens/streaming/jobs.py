@@ -53,8 +53,15 @@ def _digest(c: str = "line"):
     return F.unhex(F.sha2(F.col(c), 256))
 
 
-def _run(frame: DataFrame, out_dir: str, mode: str, outputs) -> StreamingQuery:
-    """Run ``frame`` to the end of the available input, committing each batch."""
+def _run(frame: DataFrame, out_dir: str, mode: str, outputs,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Run ``frame`` to the end of the available input, committing each batch.
+
+    ``state_partitions`` fixes the number of state partitions of a stateful
+    stream.  It is recorded in the checkpoint when the stream first starts and
+    cannot change afterwards, so it is chosen here rather than inherited from
+    whatever the session's shuffle setting happens to be.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -62,9 +69,17 @@ def _run(frame: DataFrame, out_dir: str, mode: str, outputs) -> StreamingQuery:
         finally:
             batch.unpersist()
 
-    query = (frame.writeStream.outputMode(mode).foreachBatch(write)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
+    spark = frame.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (frame.writeStream.outputMode(mode).foreachBatch(write)
+                 .option("checkpointLocation", f"{out_dir}/_checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
@@ -101,7 +116,8 @@ def _repurchase_lines(stream: DataFrame) -> DataFrame:
             .where(F.col("repurchase_quarter").isNotNull()))
 
 
-def event_counts(stream: DataFrame, out_dir: str, by_seller: bool = False) -> StreamingQuery:
+def event_counts(stream: DataFrame, out_dir: str, by_seller: bool = False,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Running repurchase counts per quarter (and seller), counting each line text once."""
     keys = ["repurchase_quarter", "seller"] if by_seller else ["repurchase_quarter"]
     events = _repurchase_lines(stream)
@@ -109,7 +125,7 @@ def event_counts(stream: DataFrame, out_dir: str, by_seller: bool = False) -> St
         events = events.where(F.col("seller").isNotNull())
     distinct = events.select(*keys, _digest().alias("_digest")).dropDuplicates(["_digest"])
     counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"))
-    return _run(counts, out_dir, "update", lambda batch: {"counts": batch})
+    return _run(counts, out_dir, "update", lambda batch: {"counts": batch}, state_partitions)
 
 
 def current_counts(spark: SparkSession, out_dir: str, by_seller: bool = False) -> DataFrame:
@@ -120,12 +136,12 @@ def current_counts(spark: SparkSession, out_dir: str, by_seller: bool = False) -
         F.max("loan_count").alias("loan_count"))
 
 
-def dedupe_lines(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def dedupe_lines(stream: DataFrame, out_dir: str, state_partitions: int | None = None) -> StreamingQuery:
     """Track, per distinct non-empty text, its earliest copy (delivery time, then line id)."""
     firsts = (stream.where(F.col("line") != F.lit(""))
               .groupBy(_digest().alias("_digest"))
               .agg(F.min(F.struct("delivered_at", "line_id")).alias("first")))
-    return _run(firsts, out_dir, "update", lambda batch: {"firsts": batch})
+    return _run(firsts, out_dir, "update", lambda batch: {"firsts": batch}, state_partitions)
 
 
 def deduped_lines(spark: SparkSession, out_dir: str, landing_dir: str) -> DataFrame:
@@ -138,14 +154,14 @@ def deduped_lines(spark: SparkSession, out_dir: str, landing_dir: str) -> DataFr
     return landed.join(winners, "line_id", "left_semi")
 
 
-def loan_latest_status(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def loan_latest_status(stream: DataFrame, out_dir: str, state_partitions: int | None = None) -> StreamingQuery:
     """Track each loan's latest record: latest month, then delivery time, then line id."""
     records = (valid_records(parse_lines(stream))
                .withColumn("act_month", parse_month("act_period"))
                .where(F.col("act_month").isNotNull()))
     latest = records.groupBy("loan_id").agg(F.max(F.struct(
         "act_month", "delivered_at", "line_id", "dlq_status", "current_upb", "zero_bal_code")).alias("s"))
-    return _run(latest, out_dir, "update", lambda batch: {"latest": batch})
+    return _run(latest, out_dir, "update", lambda batch: {"latest": batch}, state_partitions)
 
 
 def latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
