@@ -136,3 +136,20 @@ def test_rates_at_age_and_series(events, origs):
     series = {r.orig_year: r.points for r in views.annual_series(annual).collect()}
     assert [p.x for p in series[2021]] == [1, 2, 6, 12, 24, 36, 48, 54, 63, 72]
     assert series[2021][1].y == 100.0 and series[2021][0].y is None
+
+
+def test_full_denominator_counts_quiet_cohorts(events, origs):
+    quarterly = curves.quarterly_curves(events, origs)
+    sizes = extracts.originations_by_quarter(origs)
+    rows = {r.repurchase_quarter: r.qtr2 for r in trailing.trailing_rates_full_denominator(
+        quarterly, sizes, windows=(2,), since=None).collect()}
+    assert rows["2020Q2"] == 16.667
+
+
+def test_quarter_change_and_records(events, origs):
+    by_quarter = counts.counts_by_quarter(curves.quarterly_curves(events, origs))
+    change = {r.repurchase_quarter: (r.prev_count, r.change) for r in
+              counts.quarter_over_quarter_change(by_quarter).collect()}
+    assert change[date(2020, 6, 1)] == (1, 0) and change[date(2021, 3, 1)] == (0, 1)
+    records = [r.repurchase_quarter for r in counts.record_quarters(by_quarter).collect()]
+    assert records == [date(2020, 3, 1)]
