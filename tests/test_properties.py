@@ -83,3 +83,16 @@ def test_grid_matches_brute_force(spark):
         got = {(r.orig_year, r.loan_age): (r.loan_count, r.cum_count)
                for r in curves.cumulative_by_age(events, inclusive).collect()}
         assert got == brute_force_grid(facts, inclusive)
+
+
+def test_fingerprint_tells_null_positions_apart(spark, sf001):
+    from cohortlens.operators.quality import panel_duplicate_rows
+    from cohortlens.sources.layout import PANEL_COLUMNS
+    # Made-up rows: the same values in different columns, and one true repeat.
+    base = {c: None for c in PANEL_COLUMNS}
+    a = {**base, "loan_id": "1", "act_period": "012020", "mod_flag": "N"}
+    b = {**base, "loan_id": "1", "act_period": "012020", "io": "N"}
+    rows = [tuple(r[c] for c in PANEL_COLUMNS) for r in (a, b, a)]
+    panel = spark.createDataFrame(rows, tables.panel(spark, sf001).schema)
+    got = [tuple(r) for r in panel_duplicate_rows(panel).collect()]
+    assert got == [("1", "012020", 2)]
