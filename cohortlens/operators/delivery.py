@@ -82,6 +82,17 @@ def late_delivery_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def panel_keys_matching(panel: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Distinct (loan_id, _month) keys present both in the panel and in ``delivered``.
+
+    Only the two key columns of the panel take part, so the join that finds
+    the (few) restated loan-months shuffles narrow keys, never full rows.
+    """
+    keys = (panel.select("loan_id", parse_month("act_period").alias("_month"))
+            .where(F.col("loan_id").isNotNull() & F.col("_month").isNotNull()))
+    return keys.join(delivered, ["loan_id", "_month"], "left_semi").distinct()
+
+
 def restatement_changes(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     """Delivered records that restate a panel loan-month, with changed columns.
 
@@ -89,17 +100,18 @@ def restatement_changes(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     panel row (NULL equals NULL); ``act_period`` is compared as a month, so
     it never differs.  Columns are listed in layout order.
 
-    The panel is first cut down to the loan-months that were delivered, by a
-    semi-join on the narrow (loan, month) key set; only those rows, with all
-    their columns, then meet the full records.  The wide panel is never
-    shuffled or broadcast as a whole.
+    The restated loan-months are found first on narrow (loan, month) keys;
+    the panel rows under them (few: restatements are a small share of a
+    delivery) are then picked out by a semi-join on that small key set and
+    only they, with all their columns, meet the full records.  The wide panel
+    is never shuffled or broadcast as a whole.
     """
     records = dated_records(parsed).select("line_id", "act_month", *[
         F.col(c).alias(f"r_{c}") for c in PANEL_COLUMNS])
     delivered = records.select(F.col("r_loan_id").alias("loan_id"), F.col("act_month").alias("_month")).distinct()
+    matched = panel_keys_matching(panel, delivered)
     keyed_panel = (panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))
-                   .where(F.col("_month").isNotNull() & F.col("loan_id").isNotNull())
-                   .join(delivered, ["loan_id", "_month"], "left_semi"))
+                   .join(matched, ["loan_id", "_month"], "left_semi"))
     joined = records.join(
         keyed_panel,
         (F.col("r_loan_id") == F.col("loan_id")) & (F.col("act_month") == F.col("_month")),
@@ -127,13 +139,15 @@ def upsert_panel(panel: DataFrame, parsed: DataFrame) -> DataFrame:
 
     Panel rows whose (loan_id, month) has no delivered record are kept as
     they are, repeats and unparseable months included, with a NULL
-    ``line_id``.  Running the merge twice gives the same rows as once.
+    ``line_id``.  Running the merge twice gives the same rows as once.  The
+    replaced loan-months are found on narrow keys first, so the full-width
+    panel only meets that small key set (new months match nothing).
     """
     kept = latest_records(parsed)
-    keys = kept.select(F.col("loan_id").alias("_k_loan"), F.col("act_month").alias("_k_month"))
+    delivered = kept.select("loan_id", F.col("act_month").alias("_month"))
+    replaced = panel_keys_matching(panel, delivered)
     base = panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))
-    untouched = base.join(
-        keys, (F.col("loan_id") == F.col("_k_loan")) & (F.col("_month") == F.col("_k_month")), "left_anti")
+    untouched = base.join(replaced, ["loan_id", "_month"], "left_anti")
     old = untouched.select(F.lit(None).cast("bigint").alias("line_id"), *PANEL_COLUMNS)
     new = kept.select("line_id", *PANEL_COLUMNS)
     return old.unionByName(new)
