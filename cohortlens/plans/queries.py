@@ -291,7 +291,7 @@ def export_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return reporting.refresh_reports(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
-                                     run_dir(spark, "refresh"))
+                                     run_dir(spark, "refresh"), archives=tables.archives(spark, base_dir))
 
 
 def run_stored_query(spark: SparkSession, base_dir: str, text: str | None = None) -> DataFrame:

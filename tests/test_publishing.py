@@ -58,3 +58,11 @@ def test_report_round_trip(spark):
     assert header == "repurchase_quarter,loan_count"
     write_report(df.limit(1), root, ["repurchase_quarter"])
     assert read_report(spark, root, "repurchase_quarter date, loan_count bigint").count() == 1
+
+
+def test_refresh_publishes_five_reports_and_checks_deliveries(spark, sf001):
+    from cohortlens.plans import queries
+    summary = {r.report: r.rows for r in queries.refresh_reports(spark, sf001).collect()}
+    assert set(summary) == set(reporting.REPORTS) | {"delivery_mismatches"}
+    assert summary["delivery_mismatches"] == 0
+    assert summary["repurchase_count_by_quarter"] > 0
