@@ -65,3 +65,19 @@ def test_dedupe_keeps_earliest_copy_even_when_late_copy_arrives_first(spark, lin
     earliest = lines.where(F.col("line") != "").groupBy("line").agg(
         F.min(F.struct("delivered_at", "line_id")).alias("m")).select(F.col("m.line_id").alias("line_id"))
     assert got.select("line_id").exceptAll(earliest).count() == 0
+
+
+def test_streamed_quarantine_matches_batch(spark, sf01):
+    lines = tables.lines(spark, sf01)
+    root = run_dir(spark, "stream_quarantine")
+    sj.stage_lines(lines, f"{root}/landing", files=3)
+    sj.ingest(sj.line_stream(spark, f"{root}/landing", files_per_batch=1), f"{root}/out")
+    streamed = batchlog.read_batches(
+        spark, f"{root}/out", "quarantine",
+        "line_id bigint, archive_name string, member_name string, line_no int, line string, reason string, "
+        "field_count int, bad_field int").select("line_id", "reason", "field_count", "bad_field")
+    expected = delivery.quarantine_bad_lines(parse_lines(lines)).select("line_id", "reason", "field_count", "bad_field")
+    assert streamed.count() == expected.count() > 0
+    assert streamed.exceptAll(expected).count() == 0
+    panel = batchlog.read_batches(spark, f"{root}/out", "panel", "line_id bigint, pool_id string")
+    assert panel.select("line_id").distinct().count() == panel.count()
