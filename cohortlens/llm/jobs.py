@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe
+from cohortlens.llm import bpe, language, shards
 from cohortlens.llm.common import sha256_text
 from cohortlens.plans.tables import read_table
+from cohortlens.session import run_dir
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -31,3 +32,20 @@ def encode_decode(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         sha256_text(F.array_join("ids", ",")).alias("ids_sha256"),
         sha256_text(F.col("decoded")).alias("decoded_sha256"))
+
+
+def shard_by_size(spark: SparkSession, base_dir: str, shard_count: int = 40) -> DataFrame:
+    """Put every document into one of ``shard_count`` shards with near equal bytes."""
+    placed = shards.shard_documents(read_table(spark, base_dir, "documents"), shard_count, run_dir(spark, "shard-map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def predict_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language from a model that never saw a third of the documents."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.learn_languages(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        language.language_column(F.col("text"), model, spark).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"))
