@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, language, shards
+from cohortlens.llm import bpe, language, main_text, personal_data, shards
 from cohortlens.llm.common import sha256_text
 from cohortlens.plans.tables import read_table
 from cohortlens.session import run_dir
@@ -49,3 +49,27 @@ def predict_language(spark: SparkSession, base_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         language.language_column(F.col("text"), model, spark).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"))
+
+
+def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    text = main_text.main_text_column(F.col("html"), main_text.train(), spark)
+    return (read_table(spark, base_dir, "pages").select("page_id", "url", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find personal data in every document: counts per pattern kind and all spans."""
+    spans = personal_data.spans_column(F.col("text"), personal_data.train(), spark)
+    found = read_table(spark, base_dir, "documents").select("doc_id", spans.alias("found"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    by_pattern = of(*personal_data.PATTERN_KINDS)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, sha256_text(listed(by_pattern)).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
