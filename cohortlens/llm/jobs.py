@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, language, main_text, personal_data, shards
+from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
+                            shards, training_order)
 from cohortlens.llm.common import sha256_text
 from cohortlens.plans.tables import read_table
 from cohortlens.session import run_dir
@@ -73,3 +74,28 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS]
     return found.select("doc_id", *counts, sha256_text(listed(by_pattern)).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def write_training_order(spark: SparkSession, base_dir: str, key: int = 1) -> DataFrame:
+    """Write all documents as token shards in a keyed random order; return where each went."""
+    return training_order.write_shards(read_table(spark, base_dir, "documents"), vocabulary(),
+                                       run_dir(spark, "token-shards"), key)
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the benchmark items that each document contains, with their matching words."""
+    leaks = decontamination.leaks_column(F.col("text"), read_table(spark, base_dir, "benchmark"))
+    return (read_table(spark, base_dir, "documents").select("doc_id", F.explode(leaks).alias("leak"))
+            .select("doc_id", "leak.item_id", "leak.n_words"))
+
+
+def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_copies.near_copies(read_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every document by fixed limits and by rules learned from the labelled ones."""
+    judged = quality.judge_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
