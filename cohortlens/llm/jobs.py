@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
-                            shards, training_order)
+                            repeats, shards, training_order)
 from cohortlens.llm.common import sha256_text
 from cohortlens.plans.tables import read_table
 from cohortlens.session import run_dir
@@ -99,3 +99,11 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality.judge_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "rule")
+
+
+def drop_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove passages of 100 bytes or more that occurred earlier in the documents."""
+    cut = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      sha256_text(F.col("kept")).alias("kept_sha256"))
