@@ -1,10 +1,11 @@
 """Near copies by the Jaccard similarity of word n-gram sets.
 
-All sets follow one global order, in which frequent n-grams come last.  Two
-sets that are similar enough then share an n-gram near their beginning, so
-only sets that do so meet.  Those that meet are joined through a prefix tree:
-sets with the same beginning share its overlap with the probing set, and a
-subtree is left as soon as the lengths that remain cannot reach the threshold.
+All sets follow one global order, that of their n-grams' hashes.  Two sets
+that are similar enough share a known number of n-grams near their beginning.
+Sets that share too few of these with any others are out.  The rest meet where
+shared n-grams connect them and are joined through a prefix tree: sets with
+the same beginning share its overlap with the probing set, and a subtree is
+left as soon as the lengths that remain cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -20,12 +21,6 @@ from pyspark.sql import functions as F
 from cohortlens.llm.common import stored
 from cohortlens.llm.components import connected_components
 
-#: Buckets that count how many documents hold an n-gram, to tell frequent ones.
-FREQUENCY_BUCKETS = 1 << 22
-#: Rows in which a task hands over its counts.
-FREQUENCY_PIECES = 64
-#: A bucket is frequent from this many times the mean count on.
-FREQUENT = 2
 #: Sets that meet in one task; larger groups are joined block by block.
 GROUP_SETS = 2000
 #: Buckets that narrow the documents whose sets are sent on.
@@ -59,9 +54,14 @@ def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique((grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9))
 
 
-def in_global_order(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Seldom n-grams by hash, then frequent ones by how frequent they are."""
-    return grams[np.lexsort((grams, frequent[grams % np.uint64(FREQUENCY_BUCKETS)]))]
+def most_missing(size: int, percent: int) -> int:
+    """How many n-grams of a set a linked one can lack at most."""
+    return size - -(-percent * size // 100)
+
+
+def least_shared(size: int) -> int:
+    """How many common n-grams the beginnings of linked sets hold, by the size of the smaller one."""
+    return max(1, size // 5)
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -135,9 +135,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     A pair that other links connect already needs no link of its own.
     """
     sizes = np.array([len(s) for s in sets])
-    # Renumber the n-grams so that their numbers follow the global order.
-    joined = np.concatenate(sets)
-    numbers = np.unique(joined.view([("frequent", "<u8"), ("gram", "<u8")]).ravel(), return_inverse=True)[1]
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]  # small numbers in the same order
     own = np.split(numbers, np.cumsum(sizes)[:-1])
     parent = list(range(len(sets)))
 
@@ -156,83 +154,60 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _scan(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size and key; per task the counts of n-gram buckets, in pieces."""
+def _keys(docs: DataFrame, words: int) -> DataFrame:
+    """Per row the size of its set and a digest that equal sets share."""
     def scan(batches):
-        hashes, counts = WordHashes(), np.zeros(FREQUENCY_BUCKETS, np.uint32)
+        hashes = WordHashes()
         for batch in batches:
-            sizes, keys = [], []
-            for text in batch["text"].to_pylist():
-                grams = shingle_set(text, words, hashes)
-                counts_at = (grams % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
-                np.add.at(counts, counts_at, 1)
-                sizes.append(len(grams))
-                keys.append(hashlib.md5(grams.tobytes()).digest() if len(grams) else None)
+            sets = [shingle_set(text, words, hashes) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())], names)
-        for piece, own in enumerate(np.split(counts, FREQUENCY_PIECES)):
-            if own.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                     pa.array([piece], pa.int32()), pa.array([own.tobytes()], pa.binary())], names)
-
-    names = ["doc_id", "n_shingles", "set_key", "piece", "counts"]
+                [batch["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
+                 pa.array([_digest(own) if len(own) else None for own in sets], pa.binary())],
+                ["doc_id", "n_shingles", "set_key"])
+
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id bigint, n_shingles bigint, set_key binary, piece int, counts binary")
+        scan, "doc_id bigint, n_shingles bigint, set_key binary")
 
 
-def _frequent(scanned: DataFrame) -> np.ndarray:
-    """Of each bucket: 0, or a level that grows by 1 with each doubling above the limit for frequent ones."""
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table["counts"].to_pylist())
-        return pa.table({"piece": table["piece"][:1], "counts": [total.tobytes()]})
+def _digest(grams: np.ndarray) -> bytes:
+    return hashlib.md5(grams.tobytes()).digest()
 
-    total = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    pieces = np.split(total, FREQUENCY_PIECES)
-    for row in (scanned.where("piece IS NOT NULL").select("piece", "counts").groupBy("piece")
-                .applyInArrow(add, "piece int, counts binary").toLocalIterator()):
-        pieces[row.piece][:] = np.frombuffer(row.counts, np.int64)
-    limit = max(total.mean() * FREQUENT, 3)
-    return np.where(total > limit, np.log2(np.maximum(total / limit, 1)) + 1, 0).astype(np.uint8)
 
+def _beginnings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The first n-grams of each set, and how many of them a linked set must share.
 
-def _prefixes(docs: DataFrame, words: int, percent: int, frequent) -> DataFrame:
-    """The n-grams at the beginning of each set, one of which similar sets share."""
-    def prefixes(batches):
+    The j-th common n-gram of two linked sets stands at most j places plus the
+    missing n-grams from the start of either.
+    """
+    def beginnings(batches):
         hashes = WordHashes()
         for batch in batches:
-            grams, keys = [np.empty(0, np.uint64)], []
+            grams, keys, needs = [np.empty(0, np.uint64)], [], [np.empty(0, np.int64)]
             for text in batch["text"].to_pylist():
                 own = shingle_set(text, words, hashes)
                 if len(own):
-                    first = in_global_order(own, frequent.value)[:len(own) - -(-percent * len(own) // 100) + 1]
+                    first = own[:most_missing(len(own), percent) + least_shared(len(own))]
                     grams.append(first)
-                    keys += [hashlib.md5(own.tobytes()).digest()] * len(first)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)),
-                                              pa.array(keys, pa.binary())], ["gram", "set_key"])
+                    keys += [_digest(own)] * len(first)
+                    needs.append(np.full(len(first), least_shared(-(-percent * len(own) // 100))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(keys, pa.binary()),
+                 pa.array(np.concatenate(needs))], ["gram", "set_key", "needed"])
 
-    return docs.select("text").mapInArrow(prefixes, "gram bigint, set_key binary")
+    return docs.select("text").mapInArrow(beginnings, "gram bigint, set_key binary, needed bigint")
 
 
-def _sets(docs: DataFrame, words: int, frequent, wanted) -> DataFrame:
+def _sets(docs: DataFrame, words: int, wanted) -> DataFrame:
     """``set_key`` and the ordered set of documents in the wanted buckets."""
     def sets(batches):
         hashes = WordHashes()
         for batch in batches:
             for text, bucket in zip(batch["text"], batch["bucket"].to_pylist()):
-                if wanted.value[bucket]:
-                    own = shingle_set(text.as_py(), words, hashes)
-                    if len(own):
-                        ordered = in_global_order(own, frequent.value)
-                        ranks = frequent.value[ordered % np.uint64(FREQUENCY_BUCKETS)].astype(np.uint64)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([hashlib.md5(own.tobytes()).digest()], pa.binary()),
-                             pa.array([ordered.tobytes()], pa.binary()), pa.array([ranks.astype(np.uint8).tobytes()])],
-                            ["set_key", "grams", "ranks"])
+                if wanted.value[bucket] and len(own := shingle_set(text.as_py(), words, hashes)):
+                    yield pa.RecordBatch.from_arrays([pa.array([_digest(own)], pa.binary()),
+                                                      pa.array([own.tobytes()], pa.binary())], ["set_key", "grams"])
 
-    return docs.select("text", _bucket("doc_id").alias("bucket")).mapInArrow(
-        sets, "set_key binary, grams binary, ranks binary")
+    return docs.select("text", _bucket("doc_id").alias("bucket")).mapInArrow(sets, "set_key binary, grams binary")
 
 
 def _bucket(doc_id):
@@ -250,46 +225,45 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     spark = docs.sparkSession
     known = docs.where("doc_id IS NOT NULL")
-    scanned = stored(_scan(docs, words), "set-keys")
-    rows = scanned.where("piece IS NULL").select("doc_id", "n_shingles", "set_key")
-    frequent = spark.sparkContext.broadcast(_frequent(scanned))
+    rows = stored(_keys(docs, words), "set-keys")
     classes = rows.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"))
 
-    # N-grams that different sets share near their beginning, each with its sets.
     in_gram = Window.partitionBy("gram")
-    shared = stored(_prefixes(known, words, percent, frequent).repartition("gram").distinct()
-                    .withColumn("n_sets", F.count("*").over(in_gram)).where("n_sets > 1"), "shared-grams")
-    # Near copies share many n-grams; one n-gram stands for all with the same sets.
-    same_sets = shared.groupBy("gram", "n_sets").agg(F.bit_xor(F.xxhash64("set_key")).alias("x"),
-                                                     F.bit_xor(F.xxhash64(F.lit(1), "set_key")).alias("y"))
-    chosen = same_sets.groupBy("n_sets", "x", "y").agg(F.min("gram").alias("gram")).select("gram")
-    blocks = F.ceil(F.col("n_sets") / GROUP_SETS).cast("int")
-    block = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
-    met = (shared.join(chosen, "gram").withColumn("block", block)
-           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .select(F.struct("gram", F.least("block", "other").alias("low"),
-                            F.greatest("block", "other").alias("high")).alias("meeting"), "set_key"))
-
-    in_use = classes.join(shared.select("set_key").distinct(), "set_key").select(_bucket("first_id").alias("bucket"))
+    shared = stored(_beginnings(known, words, percent).repartition("gram").distinct()
+                    .withColumn("n_sets", F.count("*").over(in_gram)).where("n_sets > 1").drop("n_sets"), "shared-grams")
+    open_sets = stored(shared.groupBy("set_key").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+                       .where("n >= needed").join(classes, "set_key").select("set_key", "first_id"), "open-sets")
+    # Passages that many documents share would connect them all.  Each set leaves out its most widespread
+    # n-grams, but less than half of those needed, so linked sets still have a common one left.
+    by_spread = Window.partitionBy("first_id").orderBy(F.desc("n_sets"), "gram")
+    holders = stored(shared.join(open_sets, "set_key").withColumn("n_sets", F.count("*").over(in_gram))
+                     .where("n_sets > 1").withColumn("nth", F.row_number().over(by_spread))
+                     .where("2 * nth > needed - 1").select("gram", "first_id"), "gram-holders")
+    meetings = connected_components(holders.join(holders.groupBy("gram").agg(F.min("first_id").alias("b")), "gram")
+                                    .select(F.col("first_id").alias("a"), "b"))
+    # Every pair of blocks of a large meeting has a task of its own.
+    meetings = meetings.unionByName(meetings.select(F.col("component").alias("node"), "component").distinct())
+    blocks = meetings.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("blocks"))
+    met = (meetings.join(blocks, "component").join(open_sets.withColumnRenamed("first_id", "node"), "node")
+           .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("set_key", "node", F.struct("component", F.least("block", "other").alias("low"),
+                                               F.greatest("block", "other").alias("high")).alias("meeting")))
+
     wanted = np.zeros(DOCUMENT_BUCKETS, bool)
-    wanted[in_use.distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
-    sets = _sets(known, words, frequent, spark.sparkContext.broadcast(wanted)).dropDuplicates(["set_key"])
+    wanted[met.select(_bucket("node").alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
+    sets = _sets(known, words, spark.sparkContext.broadcast(wanted)).dropDuplicates(["set_key"])
 
     def link(table: pa.Table) -> pa.Table:
-        keys, grams, ranks = (table[c].to_pylist() for c in ("set_key", "grams", "ranks"))
-        ordered = [np.stack([np.frombuffer(r, np.uint8).astype(np.uint64), np.frombuffer(g, np.uint64)], 1)
-                   for g, r in zip(grams, ranks)]
-        found = spanning_links(ordered, percent)
-        return pa.table({"a": pa.array([keys[i] for i, _ in found], pa.binary()),
-                         "b": pa.array([keys[j] for _, j in found], pa.binary())})
-
-    links = stored(met.join(sets, "set_key").groupBy("meeting").applyInArrow(link, "a binary, b binary").distinct(),
-                   "set-links")
-    numbered = (links.join(classes.select(F.col("set_key").alias("a"), F.col("first_id").alias("first_a")), "a")
-                .join(classes.select(F.col("set_key").alias("b"), F.col("first_id").alias("first_b")), "b")
-                .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    components = connected_components(numbered)
+        nodes = table["node"].to_numpy()
+        found = spanning_links([np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()], percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    links = met.join(sets, "set_key").select("meeting", "node", "grams").groupBy("meeting").applyInArrow(
+        link, "a bigint, b bigint")
+    components = connected_components(links)
     groups = classes.join(components, classes["first_id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
     return (rows.join(groups, "set_key", "left")
