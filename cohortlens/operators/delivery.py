@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import months_between_dates, parse_month
 from cohortlens.functions.duck import month_sql
+from cohortlens.session import materialize
 from cohortlens.sources.layout import CORE_COLUMNS, PANEL_COLUMNS, PANEL_LAYOUT
 from cohortlens.sources.lines import REASON_BAD_NUMBER, REASON_EMPTY, REASON_FIELD_COUNT, invalid_lines, valid_records
 
+#: Restated loan-months that are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 RECORD_COLUMNS = ["line_id", *CORE_COLUMNS]
 
 
@@ -87,10 +91,13 @@ def panel_keys_matching(panel: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Only the two key columns of the panel take part, so the join that finds
     the (few) restated loan-months shuffles narrow keys, never full rows.
+    The keys are written and counted: up to :data:`BROADCAST_KEYS` they go to
+    every task, so the full-width panel stays where it is read.
     """
     keys = (panel.select("loan_id", parse_month("act_period").alias("_month"))
             .where(F.col("loan_id").isNotNull() & F.col("_month").isNotNull()))
-    return keys.join(delivered, ["loan_id", "_month"], "left_semi").distinct()
+    matched = materialize(keys.join(delivered, ["loan_id", "_month"], "left_semi").distinct())
+    return F.broadcast(matched) if matched.count() <= BROADCAST_KEYS else matched
 
 
 def restatement_changes(panel: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -103,11 +110,10 @@ def restatement_changes(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     The restated loan-months are found first on narrow (loan, month) keys;
     the panel rows under them (few: restatements are a small share of a
     delivery) are then picked out by a semi-join on that small key set and
-    only they, with all their columns, meet the full records.  The wide panel
-    is never shuffled or broadcast as a whole.
+    only they, with all their columns, meet the full records.
     """
-    records = dated_records(parsed).select("line_id", "act_month", *[
-        F.col(c).alias(f"r_{c}") for c in PANEL_COLUMNS])
+    records = materialize(dated_records(parsed).select("line_id", "act_month", *[
+        F.col(c).alias(f"r_{c}") for c in PANEL_COLUMNS]))
     delivered = records.select(F.col("r_loan_id").alias("loan_id"), F.col("act_month").alias("_month")).distinct()
     matched = panel_keys_matching(panel, delivered)
     keyed_panel = (panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))
@@ -143,7 +149,7 @@ def upsert_panel(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     replaced loan-months are found on narrow keys first, so the full-width
     panel only meets that small key set (new months match nothing).
     """
-    kept = latest_records(parsed)
+    kept = materialize(latest_records(parsed))
     delivered = kept.select("loan_id", F.col("act_month").alias("_month"))
     replaced = panel_keys_matching(panel, delivered)
     base = panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))

@@ -3,13 +3,17 @@
 These are the entry points a scheduler calls.  Each reads the tables it
 needs from ``base_dir`` (see :mod:`cohortlens.plans.tables`), composes the
 operators and returns a lazy DataFrame; nothing is collected to the driver.
+
+Jobs that write take a ``target`` folder.  A second run on the same target
+replaces its tables and resumes its streams; without one, each run writes to
+a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, delivery, estimates, extracts, quality, sellers, trailing, views
+from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, quality, sellers, trailing, views
 from cohortlens.plans import ingest, reporting, tables
 from cohortlens.session import materialize, run_dir
 from cohortlens.streaming import jobs as streams
@@ -196,17 +200,17 @@ def cohort_rank_at_age(spark: SparkSession, base_dir: str, k: int = 4) -> DataFr
     return views.cohort_rank_at_age(_curves(spark, base_dir), k)
 
 
-def load_panel_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.load_panel_from_lines(tables.lines(spark, base_dir), run_dir(spark, "panel_from_lines"))
+def load_panel_from_lines(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return ingest.load_panel_from_lines(tables.lines(spark, base_dir), target or run_dir(spark, "panel_from_lines"))
 
 
-def load_panel_from_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.load_panel_from_archives(tables.archives(spark, base_dir), run_dir(spark, "panel_from_archives"))
+def load_panel_from_archives(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return ingest.load_panel_from_archives(tables.archives(spark, base_dir), target or run_dir(spark, "panel_from_archives"))
 
 
-def upsert_panel_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_panel_deliveries(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     return ingest.upsert_panel_deliveries(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
-                                          run_dir(spark, "panel_upsert"))
+                                          target or run_dir(spark, "panel_upsert"))
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,6 +273,22 @@ def zero_balance_mix_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame
     return quality.zero_balance_mix_by_quarter(tables.panel(spark, base_dir))
 
 
+def delinquency_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delinquency.delinquency_roll_rates(tables.panel(spark, base_dir))
+
+
+def delinquency_before_repurchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delinquency.delinquency_before_repurchase(tables.panel(spark, base_dir))
+
+
+def cohort_repurchase_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly curves per origination channel: the seller curves, grouped by channel instead."""
+    panel = tables.panel(spark, base_dir).drop("seller").withColumnRenamed("channel", "seller")
+    by_channel = sellers.seller_quarterly_curves(extracts.repurchase_events(panel),
+                                                 extracts.first_observations(panel, extra=("seller",)))
+    return by_channel.withColumnRenamed("seller", "channel")
+
+
 def approx_distinct_loans_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimates.approx_distinct_loans_by_cohort(tables.panel(spark, base_dir))
 
@@ -281,31 +301,31 @@ def sampled_cohort_rates(spark: SparkSession, base_dir: str, fraction: float = 0
     return estimates.sampled_cohort_rates(tables.panel(spark, base_dir), fraction)
 
 
-def panel_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reporting.panel_partitioned_export(tables.panel(spark, base_dir), run_dir(spark, "panel_export"))
+def panel_partitioned_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return reporting.panel_partitioned_export(tables.panel(spark, base_dir), target or run_dir(spark, "panel_export"))
 
 
-def export_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reporting.export_report_files(_counts(spark, base_dir), run_dir(spark, "report_files"))
+def export_report_files(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return reporting.export_report_files(_counts(spark, base_dir), target or run_dir(spark, "report_files"))
 
 
-def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     return reporting.refresh_reports(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
-                                     run_dir(spark, "refresh"), archives=tables.archives(spark, base_dir))
+                                     target or run_dir(spark, "refresh"), archives=tables.archives(spark, base_dir))
 
 
 def run_stored_query(spark: SparkSession, base_dir: str, text: str | None = None) -> DataFrame:
     return reporting.run_stored_query(spark, tables.panel(spark, base_dir), text)
 
 
-def _landed(spark: SparkSession, base_dir: str, purpose: str) -> tuple[str, str]:
-    root = run_dir(spark, purpose)
+def _landed(spark: SparkSession, base_dir: str, root: str) -> tuple[str, str]:
+    """Land the deliveries that ``root`` does not have yet; return its landing and output folders."""
     streams.stage_lines(tables.lines(spark, base_dir), f"{root}/landing")
     return f"{root}/landing", f"{root}/out"
 
 
-def stream_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    landing, out = _landed(spark, base_dir, "stream_ingest")
+def stream_panel_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    landing, out = _landed(spark, base_dir, target or run_dir(spark, "stream_ingest"))
     streams.ingest(streams.line_stream(spark, landing), out)
     return streams.ingested_panel(spark, out)
 
@@ -314,26 +334,26 @@ def _state_partitions(spark: SparkSession) -> int:
     return 2 * spark.sparkContext.defaultParallelism
 
 
-def stream_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    landing, out = _landed(spark, base_dir, "stream_event_counts")
+def stream_event_counts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    landing, out = _landed(spark, base_dir, target or run_dir(spark, "stream_event_counts"))
     streams.event_counts(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.current_counts(spark, out)
 
 
-def stream_seller_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    landing, out = _landed(spark, base_dir, "stream_seller_counts")
+def stream_seller_counts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    landing, out = _landed(spark, base_dir, target or run_dir(spark, "stream_seller_counts"))
     streams.event_counts(streams.line_stream(spark, landing), out, by_seller=True,
                          state_partitions=_state_partitions(spark))
     return streams.current_counts(spark, out, by_seller=True)
 
 
-def stream_dedupe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    landing, out = _landed(spark, base_dir, "stream_dedupe")
+def stream_dedupe_lines(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    landing, out = _landed(spark, base_dir, target or run_dir(spark, "stream_dedupe"))
     streams.dedupe_lines(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.deduped_lines(spark, out, landing)
 
 
-def stream_loan_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    landing, out = _landed(spark, base_dir, "stream_latest_status")
+def stream_loan_latest_status(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    landing, out = _landed(spark, base_dir, target or run_dir(spark, "stream_latest_status"))
     streams.loan_latest_status(streams.line_stream(spark, landing), out, state_partitions=_state_partitions(spark))
     return streams.latest_status(spark, out)

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The 108-field parser makes large generated methods; those above the size
+    # that the JVM compiles run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state (seen line digests, per-loan latest records) grows with
     # the deliveries; RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -52,6 +55,10 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                         "a folder on the driver's machine would lose the executors' files")
     local = tempfile.mkdtemp(prefix="cohortlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

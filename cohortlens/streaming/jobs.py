@@ -16,6 +16,8 @@ latest emitted value is the answer.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,19 +34,30 @@ LINES_SCHEMA = ("line_id bigint, archive_name string, member_name string, line_n
                 "delivered_at timestamp, line string")
 
 
-def stage_lines(lines: DataFrame, landing_dir: str, files: int = 4) -> None:
-    """Add delivered lines as new Parquet files to a landing folder, by delivery time.
+def stage_lines(lines: DataFrame, landing_dir: str, files: int | None = None) -> None:
+    """Add the deliveries that a landing folder lacks, one after another as they arrived.
 
-    New deliveries are appended as new files, which is how a file stream
-    source sees them arrive.
+    Each delivery becomes new files, ``files`` of them or as many as its input
+    has partitions, which is how a file stream source sees it arrive.  Deliveries are told
+    apart by their time of arrival, of which there are few.
     """
-    ordered = lines.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
-    ordered.repartitionByRange(files, "delivered_at", "line_id").sortWithinPartitions(
-        "delivered_at", "line_id").write.mode("append").parquet(landing_dir)
-
-
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 2) -> DataFrame:
-    """Delivered lines as a stream, a few landing files per micro-batch."""
+    spark = lines.sparkSession
+    rows = lines.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
+    times = rows.select("delivered_at").distinct()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        landed = spark.read.schema(LINES_SCHEMA).parquet(landing_dir).select("delivered_at").distinct()
+        times = times.join(landed, "delivered_at", "left_anti")
+    for number, row in enumerate(times.orderBy("delivered_at").collect()):
+        if number:
+            time.sleep(0.01)  # file times order the stream and must differ
+        delivery = rows.where(F.col("delivered_at") == F.lit(row.delivered_at))
+        (delivery.repartition(files) if files else delivery).write.mode("append").parquet(landing_dir)
+
+
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered lines as a stream; a micro-batch takes as many files as the cluster has cores."""
+    files_per_batch = files_per_batch or max(2, spark.sparkContext.defaultParallelism)
     return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
 

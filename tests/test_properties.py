@@ -3,7 +3,6 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.ordering import global_position
 from cohortlens.operators import counts, curves, extracts, sellers, trailing, views
 from cohortlens.plans import tables
 
@@ -42,13 +41,15 @@ def test_totals_and_shapes(spark, odd):
     assert views.trailing_series(rates).count() == 3 * rates.count()
 
 
-def test_global_position_matches_a_single_partition_ranking(spark):
-    df = spark.range(0, 5000, numPartitions=9).select(
-        (F.col("id") * 7919 % 5000).alias("k"), F.format_string("s%05d", "id").alias("name"))
-    positioned = global_position(df, ["k", "name"])
-    expected = df.withColumn("position", F.row_number().over(Window.orderBy("k", "name")))
-    assert positioned.exceptAll(expected.select(*positioned.columns)).count() == 0
-    assert positioned.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first() == (1, 5000, 5000)
+def test_seller_positions_match_a_single_partition_ranking(spark):
+    n = 2_000_000
+    firsts = spark.range(0, n, numPartitions=9).select(
+        F.expr("make_date(2000 + int(id * 7919 % 20), 3, 1)").alias("_first"), F.format_string("s%07d", "id").alias("seller"),
+        F.repeat(F.lit("x"), 50).alias("wide"))
+    positioned = sellers.numbered_by_quarter(firsts)
+    expected = firsts.select("seller", F.row_number().over(Window.orderBy("_first", "seller")).alias("position"))
+    assert positioned.count() == n
+    assert positioned.exceptAll(expected).count() == 0
 
 
 def brute_force_grid(facts, inclusive=False):

@@ -66,3 +66,29 @@ def test_refresh_publishes_five_reports_and_checks_deliveries(spark, sf001):
     assert set(summary) == set(reporting.REPORTS) | {"delivery_mismatches"}
     assert summary["delivery_mismatches"] == 0
     assert summary["repurchase_count_by_quarter"] > 0
+
+
+def test_report_keeps_text_as_it_is(spark):
+    # Made-up seller names.
+    names = [" Acme", "Acme ", "Acme", "O'Neil, \"Sons\"", "Crédit  Été", "a,b"]
+    df = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "seller string, n int")
+    root = run_dir(spark, "report_names")
+    write_report(df, root, ["seller"])
+    assert sorted(map(tuple, read_report(spark, root, "seller string, n int").collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_second_run_on_one_target_replaces_tables_and_resumes_streams(spark, sf001):
+    from cohortlens.plans import queries
+    for job in (queries.load_panel_from_lines, queries.stream_panel_ingest):
+        target = run_dir(spark, "target")
+        once = sorted(r.line_id for r in job(spark, sf001, target).collect())
+        assert once and once == sorted(r.line_id for r in job(spark, sf001, target).collect())
+
+
+def test_restatements_do_not_shuffle_the_wide_panel(spark, sf001):
+    from cohortlens.plans import tables
+    from cohortlens.operators.delivery import upsert_panel
+    from cohortlens.sources.lines import parse_lines
+    merged = upsert_panel(tables.panel(spark, sf001), parse_lines(tables.lines(spark, sf001)))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
