@@ -16,8 +16,6 @@ latest emitted value is the answer.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +24,7 @@ from cohortlens.functions import parse_month, quarter_key
 from cohortlens.functions.duck import month_sql, quarter_sql
 from cohortlens.operators.delivery import RECORD_COLUMNS, VALID_RECORDS_SQL
 from cohortlens.operators.extracts import REPURCHASE_CODE
+from cohortlens.session import materialize
 from cohortlens.sources.layout import CORE_COLUMNS, PANEL_COLUMNS, PANEL_LAYOUT
 from cohortlens.sources.lines import invalid_lines, parse_lines, valid_records
 from cohortlens.streaming.batchlog import commit_batch, read_batches
@@ -35,23 +34,21 @@ LINES_SCHEMA = ("line_id bigint, archive_name string, member_name string, line_n
 
 
 def stage_lines(lines: DataFrame, landing_dir: str, files: int | None = None) -> None:
-    """Add the deliveries that a landing folder lacks, one after another as they arrived.
+    """Add the lines that a landing folder lacks, one archive after another as they arrived.
 
-    Each delivery becomes new files, ``files`` of them or as many as its input
-    has partitions, which is how a file stream source sees it arrive.  Deliveries are told
-    apart by their time of arrival, of which there are few.
+    Each archive becomes new files, ``files`` of them or as many as its input
+    has partitions, which is how a file stream source sees it arrive.  Lines
+    that arrived at a time that the folder already has are taken as landed.
     """
     spark = lines.sparkSession
     rows = lines.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
-    times = rows.select("delivered_at").distinct()
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        landed = spark.read.schema(LINES_SCHEMA).parquet(landing_dir).select("delivered_at").distinct()
-        times = times.join(landed, "delivered_at", "left_anti")
-    for number, row in enumerate(times.orderBy("delivered_at").collect()):
-        if number:
-            time.sleep(0.01)  # file times order the stream and must differ
-        delivery = rows.where(F.col("delivered_at") == F.lit(row.delivered_at))
+        landed = materialize(spark.read.schema(LINES_SCHEMA).parquet(landing_dir).select("delivered_at").distinct())
+        rows = rows.join(landed, "delivered_at", "left_anti").select(*rows.columns)
+    archives = rows.groupBy("archive_name").agg(F.min("delivered_at").alias("first")).orderBy("first").collect()
+    for archive in archives:
+        delivery = rows.where(F.col("archive_name") == archive.archive_name)
         (delivery.repartition(files) if files else delivery).write.mode("append").parquet(landing_dir)
 
 
