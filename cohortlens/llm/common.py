@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import shutil
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import cohortlens
 from cohortlens.session import run_dir
 
 #: White space that separates words: space and the controls tab to carriage return.
@@ -25,3 +30,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def sha256_text(column):
     """Lowercase hexadecimal SHA-256 of a string or binary column."""
     return F.sha2(column.cast("binary"), 256)
+
+
+_served: set[str] = set()
+
+
+def serve_package(spark: SparkSession) -> None:
+    """Let the Python workers of this application import the package.
+
+    Spark's own file server hands it out, once per application.  A package
+    that came as an archive is with the workers already.
+    """
+    source, application = Path(cohortlens.__file__).parent, spark.sparkContext.applicationId
+    if application not in _served and source.is_dir():
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cohortlens-code-')}/cohortlens", "zip",
+                                      source.parent, source.name)
+        spark.sparkContext.addPyFile(archive)
+    _served.add(application)

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
                             repeats, shards, training_order)
-from cohortlens.llm.common import sha256_text
-from cohortlens.plans.tables import read_table
+from cohortlens.llm.common import serve_package, sha256_text
+from cohortlens.plans import tables
 from cohortlens.session import run_dir
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    serve_package(spark)
+    return tables.read_table(spark, base_dir, name)
+
+
 def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
     return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, decontamination, jobs, language, near_copies, personal_data
-from cohortlens.llm.common import sha256_text, stored
+from cohortlens.llm.common import serve_package, sha256_text, stored
 from cohortlens.plans.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any language (no text or no letters); fill in a missing ``lang``."""
+    serve_package(spark)
     model = language.learn_languages(docs)
     found = language.language_column(F.col("text"), model, spark)["lang"]
     columns = [F.coalesce("lang", "predicted").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
@@ -30,6 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Near copies share 80 % of their five-word shingles.  Documents without an
     identifier stay.
     """
+    serve_package(spark)
     groups = near_copies.near_copies(docs, words=5, percent=80)
     copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -37,18 +39,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
+    serve_package(spark)
     leaks = decontamination.leaks_column(F.col("text"), read_table(spark, base_dir, "benchmark"))
     return docs.where(F.size(leaks) == 0)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count the characters again."""
+    serve_package(spark)
     masked = docs.withColumn("text", personal_data.masked_column(F.col("text"), personal_data.train(), spark))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids per document, with the digest of the text that they decode to."""
+    serve_package(spark)
     words = jobs.vocabulary()
     decoded = bpe.decode_documents(bpe.encode_documents(docs, words), words)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
