@@ -154,27 +154,36 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _keys(docs: DataFrame, words: int) -> DataFrame:
-    """Per row the size of its set and a digest that equal sets share."""
+def _keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row the size of its set, the n-grams that a linked beginning must share, and the digest of equal sets.
+
+    ``set_id``, the start of the digest, takes half its space.
+    """
     def scan(batches):
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set(text, words, hashes) for text in batch["text"].to_pylist()]
+            keys = [_digest(own) if len(own) else None for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
-                 pa.array([_digest(own) if len(own) else None for own in sets], pa.binary())],
-                ["doc_id", "n_shingles", "set_key"])
+                 pa.array([least_shared(-(-percent * len(own) // 100)) for own in sets], pa.int64()),
+                 pa.array([key and _short(key) for key in keys], pa.int64()), pa.array(keys, pa.binary())],
+                ["doc_id", "n_shingles", "needed", "set_id", "set_key"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id bigint, n_shingles bigint, set_key binary")
+        scan, "doc_id bigint, n_shingles bigint, needed bigint, set_id bigint, set_key binary")
 
 
 def _digest(grams: np.ndarray) -> bytes:
     return hashlib.md5(grams.tobytes()).digest()
 
 
+def _short(key: bytes) -> int:
+    return int.from_bytes(key[:8], "little", signed=True)
+
+
 def _beginnings(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The first n-grams of each set, and how many of them a linked set must share.
+    """The first n-grams of each set, those that linked sets must share among them.
 
     The j-th common n-gram of two linked sets stands at most j places plus the
     missing n-grams from the start of either.
@@ -182,19 +191,17 @@ def _beginnings(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def beginnings(batches):
         hashes = WordHashes()
         for batch in batches:
-            grams, keys, needs = [np.empty(0, np.uint64)], [], [np.empty(0, np.int64)]
+            grams, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in batch["text"].to_pylist():
                 own = shingle_set(text, words, hashes)
                 if len(own):
                     first = own[:most_missing(len(own), percent) + least_shared(len(own))]
                     grams.append(first)
-                    keys += [_digest(own)] * len(first)
-                    needs.append(np.full(len(first), least_shared(-(-percent * len(own) // 100))))
+                    ids.append(np.full(len(first), _short(_digest(own))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(keys, pa.binary()),
-                 pa.array(np.concatenate(needs))], ["gram", "set_key", "needed"])
+                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(ids))], ["gram", "set_id"])
 
-    return docs.select("text").mapInArrow(beginnings, "gram bigint, set_key binary, needed bigint")
+    return docs.select("text").mapInArrow(beginnings, "gram bigint, set_id bigint")
 
 
 def _sets(docs: DataFrame, words: int, wanted) -> DataFrame:
@@ -225,19 +232,20 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     spark = docs.sparkSession
     known = docs.where("doc_id IS NOT NULL")
-    rows = stored(_keys(docs, words), "set-keys")
+    rows = stored(_keys(docs, words, percent), "set-keys")
     classes = rows.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"))
+        F.min("doc_id").alias("first_id"), F.first("set_id").alias("set_id"), F.first("needed").alias("needed"))
 
     in_gram = Window.partitionBy("gram")
     shared = stored(_beginnings(known, words, percent).repartition("gram").distinct()
                     .withColumn("n_sets", F.count("*").over(in_gram)).where("n_sets > 1").drop("n_sets"), "shared-grams")
-    open_sets = stored(shared.groupBy("set_key").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
-                       .where("n >= needed").join(classes, "set_key").select("set_key", "first_id"), "open-sets")
+    # Sets with the same short identifier take each other's n-grams on, which adds candidates and loses none.
+    open_sets = stored(shared.groupBy("set_id").agg(F.count("*").alias("n")).join(classes, "set_id")
+                       .where("n >= needed").select("set_id", "set_key", "first_id", "needed"), "open-sets")
     # Passages that many documents share would connect them all.  Each set leaves out its most widespread
     # n-grams, but less than half of those needed, so linked sets still have a common one left.
     by_spread = Window.partitionBy("first_id").orderBy(F.desc("n_sets"), "gram")
-    holders = stored(shared.join(open_sets, "set_key").withColumn("n_sets", F.count("*").over(in_gram))
+    holders = stored(shared.join(open_sets.drop("set_key"), "set_id").withColumn("n_sets", F.count("*").over(in_gram))
                      .where("n_sets > 1").withColumn("nth", F.row_number().over(by_spread))
                      .where("2 * nth > needed - 1").select("gram", "first_id"), "gram-holders")
     meetings = connected_components(holders.join(holders.groupBy("gram").agg(F.min("first_id").alias("b")), "gram")
