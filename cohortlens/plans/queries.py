@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, quality, sellers, trailing, views
+from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outlook, quality, sellers, trailing, views
 from cohortlens.plans import ingest, reporting, tables
 from cohortlens.session import materialize, run_dir
+from cohortlens.sources.lines import parse_lines
 from cohortlens.streaming import jobs as streams
 
 
@@ -208,6 +209,10 @@ def load_panel_from_archives(spark: SparkSession, base_dir: str, target: str | N
     return ingest.load_panel_from_archives(tables.archives(spark, base_dir), target or run_dir(spark, "panel_from_archives"))
 
 
+def reload_named_panel(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return ingest.reload_named_panel(tables.archives(spark, base_dir), target or run_dir(spark, "named_panel"))
+
+
 def upsert_panel_deliveries(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     return ingest.upsert_panel_deliveries(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
                                           target or run_dir(spark, "panel_upsert"))
@@ -289,6 +294,22 @@ def cohort_repurchase_by_channel(spark: SparkSession, base_dir: str) -> DataFram
     return by_channel.withColumnRenamed("seller", "channel")
 
 
+def projected_cohort_repurchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outlook.projected_cohort_repurchases(
+        tables.panel(spark, base_dir), _events(spark, base_dir), _origs(spark, base_dir))
+
+
+def seller_expected_repurchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outlook.seller_expected_repurchases(_events(spark, base_dir), _seller_firsts(spark, base_dir))
+
+
+def delivery_effect_on_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarterly curves before and after the deliveries are merged, without publishing anything."""
+    merged = delivery.upsert_panel(tables.panel(spark, base_dir), parse_lines(tables.lines(spark, base_dir)))
+    after = curves.quarterly_curves(extracts.repurchase_events(merged), extracts.originations(merged))
+    return outlook.delivery_effect_on_curves(_curves(spark, base_dir), after)
+
+
 def approx_distinct_loans_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimates.approx_distinct_loans_by_cohort(tables.panel(spark, base_dir))
 

@@ -61,7 +61,8 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def register_table(spark: SparkSession, name: str, table_root: str, schema=None) -> DataFrame:
+def register_table(spark: SparkSession, name: str, table_root: str, schema=None, source: str = "parquet",
+                   **options: str) -> DataFrame:
     """Point catalog table ``name`` at the newest committed version of a table.
 
     The old definition is dropped and a new one created over the committed
@@ -72,4 +73,4 @@ def register_table(spark: SparkSession, name: str, table_root: str, schema=None)
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+    return spark.catalog.createTable(name, path=folder, source=source, schema=schema, **options)
