@@ -149,8 +149,11 @@ def suffix_groups(columns: np.ndarray, group: np.ndarray) -> np.ndarray:
     return out
 
 
-def repeated_starts(side, before, starts, texts) -> np.ndarray:
-    """Which strings of each context occur in an earlier row: a row of flags by bytes before the anchor."""
+def repeated_starts(side, before, starts, texts, source) -> np.ndarray:
+    """Which strings of each context occur in an earlier row: a row of flags by bytes before the anchor.
+
+    Rows with the same ``source`` are one context of a document that is there several times.
+    """
     rows, reach = len(side), LENGTH - ANCHOR
     left, right = np.full((rows, reach), 256, np.int64), np.full((rows, LENGTH), 256, np.int64)
     sizes = np.array([len(t) for t in texts])
@@ -166,7 +169,7 @@ def repeated_starts(side, before, starts, texts) -> np.ndarray:
         there = np.flatnonzero((k <= before) & (k > before - starts))
         pair = by_left[k, there] * (rows + 1) + by_right[LENGTH - k, there]
         _, first, own = np.unique(pair, return_index=True, return_inverse=True)
-        repeated[there, k] = first[own] != np.arange(len(there))
+        repeated[there, k] = source[there[first[own]]] != source[there]
     return repeated
 
 
@@ -177,7 +180,9 @@ def _compare(batches):
         several = np.flatnonzero(np.isin(side, side[1:][side[1:] == side[:-1]]))
         order = several[np.lexsort((place[several], doc[several]))]
         texts = table["text"].take(pa.array(order)).to_pylist()
-        flags = repeated_starts(side[order], before[order], starts[order], texts) if len(order) else np.zeros((0, 1), bool)
+        source = np.cumsum((np.diff(doc[order], prepend=0) != 0) | (np.diff(place[order], prepend=0) != 0))
+        flags = (repeated_starts(side[order], before[order], starts[order], texts, source) if len(order)
+                 else np.zeros((0, 1), bool))
         edges = np.diff(np.pad(flags[:, ::-1].astype(np.int8), ((0, 0), (1, 1))), axis=1)  # starts in text order
         (row, a), (_, b) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         shift = before[order][row] - (LENGTH - ANCHOR)

@@ -8,7 +8,7 @@ from cohortlens.llm import repeats
 def brute_force(rows):
     """Remember every string seen so far."""
     seen, out = set(), {}
-    for doc_id, text in sorted(rows):
+    for doc_id, text in sorted(set(rows), key=lambda row: row[0]):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for i in range(len(raw) - repeats.LENGTH + 1):
@@ -32,13 +32,15 @@ def test_equals_brute_force(spark, monkeypatch, seed, block, batch):
                  for _ in range(rng.randrange(6))]
         rows.append((i * 7 % 120, "".join(parts)))
     rows += [(500, rows[3][1]), (501, rows[3][1]), (502, None), (503, "")]
+    own = "".join(rng.choices("abcdé \n", k=300))
+    rows += [(600, own), (600, own), (601, f"before {own[80:220]} after")]  # a repeated row, and a part of it
     docs = spark.createDataFrame([(d, t, 1) for d, t in rows], "doc_id long, text string, start int")
-    got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    got = repeats.remove_repeats(docs).collect()
     expected = brute_force(rows)
-    assert len(got) == len(rows)
-    for doc_id, text in rows:
-        assert bytes(got[doc_id].kept) == expected[doc_id]
-        assert got[doc_id].n_bytes - sum(s.end - s.start for s in got[doc_id].spans) == len(expected[doc_id])
+    assert sorted(r.doc_id for r in got) == sorted(doc_id for doc_id, _ in rows)
+    for r in got:
+        assert bytes(r.kept) == expected[r.doc_id]
+        assert r.n_bytes - sum(s.end - s.start for s in r.spans) == len(expected[r.doc_id])
 
 
 def test_odd_tables(spark):
