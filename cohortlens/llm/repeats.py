@@ -11,6 +11,9 @@ contexts of anchors that occur again are compared:
    in descending order, one column of all contexts at a time, each suffix
    joining the group that its successor and its own byte name.  No suffix is
    renamed twice, and what ends in one group is equal.
+
+Anchors with too many contexts for one comparison, such as those of a line in
+a third of all documents, have the hash of each string looked up instead.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ SIDE = (LENGTH - ANCHOR) // 2
 BLOCK_BYTES = 1 << 23
 #: Bits that tell which contexts need comparing.
 FILTER_BITS, PIECE_BITS = 1 << 26, 1 << 16
-#: Contexts compared at once.
+#: Contexts compared at once; the strings of anchors with more are told apart by their hashes.
 BATCH_CONTEXTS = 100_000
 
 _FACTOR = 0x2545F4914F6CDD1D
@@ -113,14 +116,37 @@ def _find_contexts(batches):
              pa.array((found.end - found.first).astype(np.int32))], names)
 
 
-def _compared(wanted):
-    """Task function: the text around the anchors of wanted contexts, once for each side of the anchor."""
+def _wanted(found: Contexts, doc_id, place: np.ndarray, bits: np.ndarray, crowded: np.ndarray, inside: bool) -> np.ndarray:
+    """Contexts that the filter names and whose anchor is (``inside``) or is not a crowded one."""
+    bit = _bit(doc_id, place)
+    use = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+    return use[np.isin(found.anchor[use].view(np.int64), crowded) == inside]
+
+
+def _crowded_strings(wanted, crowded: np.ndarray):
+    """Task function: hash and place of each string in the wanted contexts of crowded anchors."""
+    def find(batches):
+        names = ["anchor", "string", "doc_id", "place"]
+        for doc_id, tie, offset, text in _blocks(batches):
+            found = Contexts(text)
+            use = _wanted(found, doc_id, _place(offset, found.first, tie), wanted.value, crowded, True)
+            if len(use):
+                size = found.end[use] - found.first[use]
+                start = np.arange(size.sum()) + np.repeat(found.first[use] - np.cumsum(size) + size, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(found.anchor[use], size).view(np.int64)),
+                     pa.array(found.part(start, start + LENGTH).view(np.int64)),
+                     pa.array(np.full(len(start), doc_id, np.int64)), pa.array(_place(offset, start, tie))], names)
+    return find
+
+
+def _compared(wanted, crowded: np.ndarray):
+    """Task function: the text around the other anchors of wanted contexts, once for each side of the anchor."""
     def find(batches):
         names = ["side", "doc_id", "place", "before", "starts", "text"]
         for doc_id, tie, offset, text in _blocks(batches):
             found = Contexts(text)
-            bits = _bit(doc_id, _place(offset, found.first, tie))
-            use = np.flatnonzero(wanted.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+            use = _wanted(found, doc_id, _place(offset, found.first, tie), wanted.value, crowded, False)
             first, end, at = found.first[use], found.end[use], found.at[use]
             middle = np.clip(at - SIDE + 1, first, end)  # starts before it have SIDE bytes left of the anchor
             for a, b, left in ((first, middle, SIDE), (middle, end, 0)):
@@ -235,15 +261,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 .withColumn("again", F.rank().over(by_context.orderBy("doc_id", "place")) > 1)
                 .withColumn("lowest", F.min("context").over(by_anchor))
                 .withColumn("highest", F.max("context").over(by_anchor))
-                .where("again OR lowest <> highest").select("doc_id", "place", "starts", "again"))
+                .withColumn("crowded", F.when(F.count("*").over(by_anchor) > BATCH_CONTEXTS, F.col("anchor")))
+                .where("again OR lowest <> highest").select("doc_id", "place", "starts", "again", "crowded"))
     contexts = stored(contexts, "contexts")
     wanted = docs.sparkSession.sparkContext.broadcast(_bits(contexts.where("NOT again")))
-    partly = (texts.mapInArrow(_compared(wanted), "side bigint, doc_id bigint, place bigint, before int, starts int, text binary")
+    crowded = np.array([r.crowded for r in contexts.where("NOT again AND crowded IS NOT NULL")
+                        .select("crowded").distinct().collect()], np.int64)
+    partly = (texts.mapInArrow(_compared(wanted, crowded), "side bigint, doc_id bigint, place bigint, before int, starts int, text binary")
               .repartition("side").sortWithinPartitions("side")
               .mapInArrow(_compare, "doc_id bigint, tie bigint, start bigint, starts bigint"))
     whole = contexts.where("again").select("doc_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("tie"),
                                            F.shiftright("place", 32).alias("start"), F.col("starts").cast("long"))
-    return whole.unionByName(partly)
+    spans = whole.unionByName(partly)
+    if len(crowded):
+        strings = stored(texts.mapInArrow(_crowded_strings(wanted, crowded),
+                                          "anchor bigint, string bigint, doc_id bigint, place bigint"), "strings")
+        first = (strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+                 .select("first.doc_id", "first.place"))
+        spans = spans.unionByName(strings.join(first, ["doc_id", "place"], "left_anti").select(
+            "doc_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("tie"), F.shiftright("place", 32).alias("start"),
+            F.lit(1).cast("long").alias("starts")))
+    return spans
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

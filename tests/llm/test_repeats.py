@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -43,6 +44,26 @@ def test_equals_brute_force(spark, monkeypatch, seed, block, batch):
         assert r.n_bytes - sum(s.end - s.start for s in r.spans) == len(expected[r.doc_id])
 
 
+def test_common_lines_are_not_compared_in_one_go(spark, monkeypatch):
+    compare, most = repeats._compare, 30
+
+    def watched(batches):
+        sides = Counter()
+        for batch in batches:
+            sides.update(batch["side"].to_pylist())
+            assert max(sides.values()) <= most
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeats, "BATCH_CONTEXTS", most)
+    monkeypatch.setattr(repeats, "_compare", watched)
+    rng = random.Random(5)  # random letters around one common line, made up for the test
+    line = "".join(rng.choices("abcdefgh", k=130))
+    rows = [(i, "".join(rng.choices("abcdefgh", k=90)) + line + "".join(rng.choices("abcdefgh", k=90))) for i in range(80)]
+    expected = brute_force(rows)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == expected
+
+
 def test_odd_tables(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = "".join(random.Random(9).choices("abcdefgh", k=300))
