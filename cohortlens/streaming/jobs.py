@@ -38,17 +38,17 @@ def stage_lines(lines: DataFrame, landing_dir: str, files: int | None = None) ->
 
     Each archive becomes new files, ``files`` of them or as many as its input
     has partitions, which is how a file stream source sees it arrive.  Lines
-    that arrived at a time that the folder already has are taken as landed.
+    whose ``line_id`` the folder already has are taken as landed.
     """
     spark = lines.sparkSession
     rows = lines.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")])
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        landed = materialize(spark.read.schema(LINES_SCHEMA).parquet(landing_dir).select("delivered_at").distinct())
-        rows = rows.join(landed, "delivered_at", "left_anti").select(*rows.columns)
+        landed = materialize(spark.read.schema(LINES_SCHEMA).parquet(landing_dir).select("line_id").distinct())
+        rows = rows.join(landed, "line_id", "left_anti").select(*rows.columns)
     archives = rows.groupBy("archive_name").agg(F.min("delivered_at").alias("first")).orderBy("first").collect()
     for archive in archives:
-        delivery = rows.where(F.col("archive_name") == archive.archive_name)
+        delivery = rows.where(F.col("archive_name").eqNullSafe(archive.archive_name))
         (delivery.repartition(files) if files else delivery).write.mode("append").parquet(landing_dir)
 
 

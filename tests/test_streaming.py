@@ -33,6 +33,19 @@ def test_restart_resumes_without_loss_or_repeats(spark, lines):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_every_line_lands_once(spark, lines):
+    landing = f"{run_dir(spark, 'stream_landing')}/landing"
+    # Made-up deliveries: one without an archive name, then another that arrived at the same time.
+    first = lines.limit(6).withColumn("archive_name", F.lit(None).cast("string")).withColumn(
+        "delivered_at", F.lit("2020-01-01 00:00:00").cast("timestamp"))
+    second = first.withColumn("line_id", -1 - F.col("line_id")).withColumn("archive_name", F.lit("second.zip"))
+    first, second = first.localCheckpoint(), second.localCheckpoint()
+    for delivered in (first, first.unionByName(second), second):
+        sj.stage_lines(delivered, landing, files=1)
+    landed = [r.line_id for r in spark.read.parquet(landing).collect()]
+    assert sorted(landed) == sorted(r.line_id for r in first.unionByName(second).collect())
+
+
 def test_replayed_batch_is_not_written_twice(spark):
     root = run_dir(spark, "batchlog")
     df = spark.range(4)
