@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jobs
-from cohortlens.llm.decontamination import leaks_column
+from cohortlens.llm.decontamination import Benchmark, leaks_column
 
 # Made-up questions.
 QUESTION = "A train leaves the station with 40 people and then 40 more get on while Anna reads for 3 hours. How many now?"
@@ -21,6 +21,18 @@ def test_finds_changed_questions_and_leaves_others(spark):
     assert docs.select(F.size(leaks_column(F.col("text"), none)).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_names_that_start_sentences_and_long_copies():
+    # Made-up questions.
+    apples = "Tom has 5 red apples. Tom gives 2 apples to Anna. How many apples does Tom have now?"
+    copied = f"{QUESTION} Then the train drives on along the river for the whole night and nobody leaves it until 40 of them wake up."
+    short = "Where is the capital of the moon"
+    items = Benchmark([(1, apples), (2, copied), (3, short)])
+    changed = apples.replace("Tom", "Bill").replace("Anna", "Jane").replace("5", "9").replace("2", "4")
+    found = items.leaks([changed, changed.replace("does Bill", "does Fred"), copied.replace("40 more", "41 more"),
+                         short.replace("Where", "What"), f"So {apples}"])
+    assert [[item for item, _ in own] for own in found] == [[1], [], [2], [], [1]]
+
+
 def test_documents_that_hold_a_passage(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").collect()
     items = spark.read.parquet(f"{sf01}/benchmark.parquet").collect()
