@@ -20,8 +20,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose content is never text of the page.
-SILENT = {"head", "script", "style", "noscript", "template", "form", "button", "select", "textarea", "svg", "iframe",
+SILENT = {"head", "script", "style", "noscript", "template", "button", "select", "textarea", "svg", "iframe",
           "object", "title"}
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that end when another of the same group starts beside them.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -45,7 +47,15 @@ class Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.current: Block | None = None
 
+    def _end_head(self):
+        for at, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                del self.open[at:]
+                break
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.current = None
             ends = SIBLINGS.get(tag, {"p"})
@@ -72,6 +82,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if any(tag in SILENT for tag, _ in self.open):
             return
         if self.current is None:
@@ -97,7 +109,8 @@ def _features(block: Block) -> list[str]:
     around |= {f"named {word}" for _, names in block.path for word in re.split(r"[^a-z]+", names)
                if word and word != "main_text"}
     size = min(len(text).bit_length() // 2, 5)
-    return ["any", *around, f"size {size}", f"links {3 * block.linked // max(len(text), 1)}",
+    field = any(tag in ("form", "label", "fieldset", "legend") for tag, _ in block.path[-1:])
+    return ["any", *around, f"field {field}", f"size {size}", f"links {3 * block.linked // max(len(text), 1)}",
             f"sentence {text[-1] in '.!?…'}", f"sign {any(c in text[:40] for c in '©®|»')}"]
 
 
@@ -132,6 +145,11 @@ def _examples() -> list[str]:
                       _page(f"<article>{text}<aside>{long}</aside><div class='comments'><p>{long}</p></div>"
                             f"<div class='ad'>{short}</div></article>", before, after)]
         pages.append(_page(f"<div>{text}</div>", furniture[0][0], furniture[0][1]))
+        for before, after in furniture[:3]:  # a form around the whole page, and forms to fill in
+            pages += [_page(f"<form>{before}<article>{text}</article>{after}</form>"),
+                      _page(f"<form>{before}<div class='content'>{text}</div>{after}</form>"),
+                      _page(f"<article>{text}<form>Name <input><label>Your comment</label><p>Sign up for news.</p></form></article>",
+                            before, f"<form><label>Search</label>{short}</form>{after}")]
     return pages
 
 

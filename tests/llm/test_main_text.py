@@ -18,6 +18,18 @@ def test_unseen_layouts():
     assert main_text.extract(["", "<nav><a href='/'>Home</a></nav>"], MODEL) == ["", ""]
 
 
+def test_open_heads_and_forms_around_pages():
+    # Made-up pages.
+    text = "A long line about nothing in particular, which goes on for a while and then stops. " * 2
+    article = f"<article><h1>Tea</h1><p>{text}</article>"
+    menu = "<nav><a href='/'>Home</a></nav>"
+    pages = [f"<html><head><title>x</title><body>{menu}{article}", f"<head><meta charset=utf-8><title>x</title>{menu}{article}",
+             f"<head><noscript><p>Turn it on</p></noscript><title>x</title></head><body><form id=page>{menu}{article}</form></body>",
+             f"<body><form>{menu}<div id=content><h1>Tea</h1><p>{text}</p></div><label>Search</label></form>",
+             f"<body>{menu}<article><h1>Tea</h1><p>{text}</p><form><label>Your name</label><input></form></article>"]
+    assert main_text.extract(pages, MODEL) == [f"Tea\n\n{text.strip()}"] * len(pages)
+
+
 def test_pages_table(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     rows = jobs.extract_main_text(spark, sf01).collect()
