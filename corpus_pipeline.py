@@ -8,7 +8,7 @@ writes each result to the shared folder before the next stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, decontamination, jobs, language, near_copies, personal_data
@@ -28,13 +28,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest identifier of each group of near copies.
 
-    Near copies share 80 % of their five-word shingles.  Documents without an
-    identifier stay.
+    Near copies share 80 % of their five-word shingles.  Different texts with
+    the same identifier are judged each by itself; of rows that repeat both,
+    one stays.  Documents without an identifier stay.
     """
     serve_package(spark)
-    groups = near_copies.near_copies(docs, words=5, percent=80)
-    copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    known = keyed.where("_key IS NOT NULL")
+    groups = near_copies.near_copies(known.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80)
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first("component_id").alias("component"), F.count("*").alias("n_rows"))
+    in_component = Window.partitionBy("component")
+    crowded = stored(rows.withColumn("n_keys", F.count("*").over(in_component)).where("n_keys > 1 OR n_rows > 1")
+                     .select("_key", "component"), "copies")
+    first = (known.select("_key", "doc_id").join(crowded, "_key").groupBy("component")
+             .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    one_each = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(crowded, "_key", "left_anti").unionByName(one_each).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

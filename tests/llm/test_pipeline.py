@@ -22,5 +22,15 @@ def test_each_stage_takes_effect(spark, sf001):
     assert {r.doc_id: r.ids for r in tokens}[1] == jobs.vocabulary().encode(plain).tolist()
 
 
+def test_near_copies_are_told_by_text(spark, sf001):
+    # Made-up documents: a repeated row, and an identifier with a copy and a text of its own.
+    plain, own, third = ("this is a plain text about the house and the garden", "quite another story of ships that sail at night",
+                         "nobody else wrote about the mountain and its snow")
+    rows = [(1, plain), (1, plain), (2, plain), (2, own), (3, own), (4, third), (4, third), (None, plain), (None, plain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, plain), (0, plain), (1, plain), (2, own), (4, third)])
+
+
 def test_whole_run(spark, sf001):
     assert 0 < corpus_pipeline.run(spark, sf001).count() < spark.read.parquet(f"{sf001}/documents.parquet").count()
