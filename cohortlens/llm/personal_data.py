@@ -27,7 +27,7 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Words on either side of a word with a digit that the learned model sees.
+#: Words on either side of a striking word that the learned model sees.
 CONTEXT_WORDS = 3
 
 # Made-up sentences for training; braces mark personal data as {kind:words}.
@@ -43,6 +43,10 @@ the key: {secret:AKQ7731LMNB20XCV8} opens the store
 his social security number is {identity:078-05-1120} on the form
 SSN {identity:219-09-9999} was printed on the card
 ssn: {identity:457-55-5462} and the name of the owner
+the SSN is {identity:536-22-8145} as far as they know
+my SSN was {identity:601-38-2290} and the form is here
+the passport number is {identity:L898902C3} on the copy
+the IBAN is {account:FR7630006000011234567890189} for the rent
 passport no {identity:C01X00T47} was issued in the spring
 identity number {identity:12345678Z} belongs to the tenant
 pay to IBAN {account:DE89 3704 0044 0532 0130 00} before the end of the month
@@ -63,11 +67,41 @@ from 10:30 to 11:45 on 2021-07-15 in hall B2
 a token of thanks for 25 years and 4 months
 the key points are 1 2 and 3 in this list
 the password must have 8 characters and 1 digit
+password: {secret:correcthorsebattery} is what they use
+passwd = {secret:letmeinplease} on the old machine
+login anna password {secret:bluemountainriver} and then enter
+the password is {secret:opensesamenow} for everyone
+password: {secret:sunflower} for the guest
+api_key = {secret:QwErTyUiOpAsDfGhJkLz} for the service
+the key is {secret:MnBvCxZaSdFgHjKlPoIu} until the end of the month
+secret key: {secret:wJalrXUtnFEMIKMDENGbPxRfiCYEXAMPLEKEY} of the store
+token = "{secret:xoxbAbCdEfGhIjKlMnOpQrSt}" in the settings
+forgot your password? please contact the administrator
+the password must be changed every month
+a password is required for this page
+password: required and user name: optional
+choose a new password and confirm password below
+the secret of the mountain was never told
+their secret is safe and the secret: patience
+the token is a small coin of copper
+the key to understanding internationalization is patience
+key: see below for the explanation
+the key characteristics of telecommunications infrastructure
+we use JavaScript and PostgreSQL with McDonald and iPhone
+see https://www.example.org/some/long/path/page.html for more
+write to the address firstname.lastname@example.org for more
+the passport is required and the account was closed
 the account of 1789 is told in 3 parts
 model X200 and model T1000 cost 499 and 999
 """
 MARK = re.compile(r"\{(\w+):([^}]*)\}")
+# A label written together with its value is a word of its own.
+LABEL = r"(?:[Pp]ass|PASS|[Pp]wd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Kk]ey|KEY|[Cc]redential|CREDENTIAL)"
+LABELLED = re.compile(rf"[\w-]{{0,20}}?{LABEL}[\w-]{{0,20}}[=:](?=[^\s=:])|\S+")
 WORD = re.compile(r"[^\s]+")
+#: Labels, digits, capitals inside a word, and long words.
+STRIKING = re.compile(rf"[0-9]|[a-z][A-Z]|{LABEL}|[!-~]{{20}}")
+TURN = re.compile(r"[a-z][A-Z]")
 DIGIT = re.compile(r"[0-9]")
 CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 
@@ -82,7 +116,7 @@ def _features(words: list[str], at: int) -> list[str]:
     before = {f"before {x[3:]}" for x in near if x[0] == "-" and x[3:]}
     return [f"shape {shape}" if len(shape) < 8 else "shape long", f"mixed {mixed}", f"length {min(len(core), 40) // 8}",
             f"mixed {mixed} length {min(len(core), 40) // 8}", f"digits {core.isdigit()}",
-            f"assigned {at > 0 and words[at - 1][-1] in '=:'}", *near, *before]
+            f"turns {min(len(TURN.findall(core)), 3)}", f"assigned {at > 0 and words[at - 1][-1] in '=:'}", *near, *before]
 
 
 def train(examples: str = EXAMPLES) -> ConditionalRandomField:
@@ -133,29 +167,42 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _candidates(text: str):
-    """Runs of words near a word with a digit; every learned kind holds a digit."""
-    start = 0
-    for line in text.split("\n"):
-        if DIGIT.search(line):
-            words = [(start + m.start(), m.group()) for m in WORD.finditer(line)]
-            run, last = [], -1
-            for hit in (i for i, (_, word) in enumerate(words) if DIGIT.search(word)):
-                first = max(hit - CONTEXT_WORDS, last + 1)
-                if run and first > last + 1:
-                    yield run
-                    run = []
-                last_new = min(hit + CONTEXT_WORDS, len(words) - 1)
-                run += words[first if first > last else last + 1:last_new + 1]
-                last = max(last, last_new)
-            if run:
-                yield run
-        start += len(line) + 1
+class StrikingWords(dict):
+    """Whether a word may be personal data or its label."""
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) > 200_000:
+            self.clear()
+        found = STRIKING.search(word) is not None
+        if len(word) < 100:
+            self[word] = found
+        return found
+
+
+def _candidates(text: str, striking: StrikingWords):
+    """Runs of words near a striking one, also across line ends."""
+    words = text.split()
+    hits = [i for i, word in enumerate(words) if striking[word]]
+    if not hits:
+        return
+    starts = [m.start() for m in WORD.finditer(text)]
+
+    def run(first: int, end: int) -> list[tuple[int, str]]:
+        return [(starts[i] + m.start(), m.group()) for i in range(first, end) for m in LABELLED.finditer(words[i])]
+
+    first = end = max(hits[0] - CONTEXT_WORDS, 0)
+    for hit in hits:
+        if hit - CONTEXT_WORDS > end:
+            yield run(first, end)
+            first = hit - CONTEXT_WORDS
+        end = min(hit + CONTEXT_WORDS + 1, len(words))
+    yield run(first, end)
 
 
 def learned_spans(texts: list[str], model: ConditionalRandomField) -> list[list[tuple[str, int, int]]]:
     """Spans of the learned kinds in each text, decoded for all texts at once."""
-    runs = [(i, run) for i, text in enumerate(texts) for run in _candidates(text)]
+    striking = StrikingWords()
+    runs = [(i, run) for i, text in enumerate(texts) for run in _candidates(text, striking)]
     features = [[_features([word for _, word in run], at) for at in range(len(run))] for _, run in runs]
     labels = iter(model.decode(features))
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
@@ -170,7 +217,8 @@ def learned_spans(texts: list[str], model: ConditionalRandomField) -> list[list[
                 else:
                     found[i].append((label, start + core.start(), start + core.end()))
             before = label if core else NOTHING
-        found[i] = [span for span in found[i] if DIGIT.search(texts[i], span[1], span[2])]
+        # Identity and account numbers hold a digit; secrets need none.
+        found[i] = [span for span in found[i] if span[0] == "secret" or DIGIT.search(texts[i], span[1], span[2])]
     return found
 
 

@@ -44,6 +44,18 @@ def test_learned_kinds_and_mask():
     assert pd_.mask("abcdef", [("card", 1, 4), ("phone", 2, 5)]) == "a[CARD]f"
 
 
+def test_secrets_of_letters_and_labels_on_the_line_above():
+    # Made-up secrets.
+    texts = ["password: horsestaplebattery", "see the notes\nPassword:\npurplemonkeydish\nand more",
+             "password=greenmonkeydishwasher and so on", "SSN\n123-45-6789\nname",
+             "She lost her password yesterday. The secret ingredient is cinnamon.", "The key differences between GitHub and YouTube",
+             "the api key is QzXcVbNmAsDfGhJkLpOi now"]
+    found = [[(kind, text[a:b]) for kind, a, b in spans] for text, spans in zip(texts, pd_.all_spans(texts, MODEL))]
+    assert found == [[("secret", "horsestaplebattery")], [("secret", "purplemonkeydish")],
+                     [("secret", "greenmonkeydishwasher")], [("identity", "123-45-6789")], [], [],
+                     [("secret", "QzXcVbNmAsDfGhJkLpOi")]]
+
+
 def test_odd_rows(spark):
     rows = [(None,), ("",), ("1" * 300_000,), ("a" * 300_000 + "@",), ("x@y.zz " * 2000,)]
     got = spark.createDataFrame(rows, "text string").select(
