@@ -5,12 +5,9 @@ smallest hash, so equal strings have equal anchors at the same place.  Only
 contexts of anchors that occur again are compared:
 
 1. Contexts that repeat an earlier context as a whole are repeats throughout.
-2. The others are sorted into groups of suffixes with the same beginning.  A
-   symbol counts as larger the closer it is to the anchor.  The suffix before
-   each suffix is then its previous smaller one, and the groups can be refined
-   in descending order, one column of all contexts at a time, each suffix
-   joining the group that its successor and its own byte name.  No suffix is
-   renamed twice, and what ends in one group is equal.
+2. The others are sorted into groups of equal suffixes, one column of all
+   contexts at a time: a suffix's group is named by that of the suffix one byte
+   shorter and its own first byte.  All suffixes are renamed at each column.
 
 Anchors with too many contexts for one comparison, such as those of a line in
 a third of all documents, have the hash of each string looked up instead.
