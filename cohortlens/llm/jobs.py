@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
-                            repeats, shards, training_order)
+                            repeats, repetitions, shards, training_order)
 from cohortlens.llm.common import serve_package, sha256_text
 from cohortlens.plans import tables
 from cohortlens.session import run_dir
@@ -112,3 +112,19 @@ def drop_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       sha256_text(F.col("kept")).alias("kept_sha256"))
+
+
+def collapse_repetitions(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: how many, the longest, and digests of all and of the words left."""
+    serve_package(docs.sparkSession)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]),
+                                                      F.lit("\n")))
+    found = repetitions.find_repetitions(docs).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.start"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        sha256_text(F.array_join(listed, "")).alias("runs_sha256"),
+        sha256_text(F.col("collapsed")).alias("collapsed_sha256"))
