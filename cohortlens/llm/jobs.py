@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
-                            repeats, repetitions, shards, training_order)
+                            repeats, repetitions, shards, similar_vectors, training_order)
 from cohortlens.llm.common import serve_package, sha256_text
 from cohortlens.plans import tables
 from cohortlens.session import run_dir
@@ -128,3 +128,9 @@ def collapse_repetitions(docs: DataFrame) -> DataFrame:
         period.alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         sha256_text(F.array_join(listed, "")).alias("runs_sha256"),
         sha256_text(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more; the first of each group is kept."""
+    groups = similar_vectors.similar_vectors(read_table(spark, base_dir, "embeddings"), least_cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
