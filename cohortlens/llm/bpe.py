@@ -29,12 +29,17 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: Characters with the Unicode property White_Space.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-BOUNDARY = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])")
+#: Places where the split pattern always ends a match: before white space, and between a letter or digit and a
+#: punctuation mark.  Only characters that every version of Unicode puts in the same class count.
+BOUNDARY = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])|(?<=[0-9A-Za-z\u00c0-\u00d6\u0430-\u044f\u3041-\u3096\u30a1-\u30fa"
+                      r"\u4e00-\u9fa5\uac00-\ud7a3])(?=[!-/:-@\[-`{-~\u3001\u3002\uff01\uff0c\uff1f])")
 
 #: Characters of a text that one task encodes before another takes over.
 CHUNK_CHARS = 65_536
-#: Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a worker remembers before it starts afresh; they take about 20 MB.
+REMEMBERED_PIECES = 100_000
+#: White space longer than this is encoded without the split pattern, which cannot take runs of any length.
+LONG_SPACE = 1000
 
 
 class Vocabulary:
@@ -43,7 +48,7 @@ class Vocabulary:
     def __init__(self, lines: bytes):
         self.lines = lines
         self._known: dict[str, bytes] = {}
-        self._encoding = None
+        self._encoding = self._unsplit = None
 
     def __getstate__(self):
         return self.lines
@@ -67,18 +72,30 @@ class Vocabulary:
             table[rank] = token
         return pa.array(table, pa.large_binary())
 
+    def piece_ids(self, piece: str) -> list[int]:
+        """Ids of white space followed by other characters, or of either alone."""
+        if self._encoding is None:
+            ranks = self.ranks()
+            self._encoding, self._unsplit = (
+                tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                for pattern in (SPLIT_PATTERN, r"(?s).+"))
+        if len(piece) > LONG_SPACE and piece[:LONG_SPACE].isspace():
+            # The last white space goes with what follows, if anything does; the others are one match.
+            rest = re.search(f"[^{SPACES}]", piece)
+            cut = rest.start() - 1 if rest else len(piece)
+            return self._unsplit.encode_ordinary(piece[:cut]) + self._encoding.encode_ordinary(piece[cut:])
+        return self._encoding.encode_ordinary(piece)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as int32."""
-        if self._encoding is None:
-            self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks(),
-                                               special_tokens={})
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
         known, out = self._known, []
-        for piece in PIECE.findall(text):
+        for match in PIECE.finditer(text):
+            piece = match[0]
             ids = known.get(piece)
             if ids is None:
-                ids = np.array(self._encoding.encode_ordinary(piece), np.int32).tobytes()
+                ids = np.array(self.piece_ids(piece), np.int32).tobytes()
                 if len(piece) < 64:
                     known[piece] = ids
             out.append(ids)
@@ -86,11 +103,19 @@ class Vocabulary:
 
 
 def overlapping_chunks(text: str, size: int) -> Iterator[str]:
-    """Chunks that start every ``size`` characters and reach to the first
-    piece boundary at or after the next chunk's start (or the end)."""
-    for start in range(0, max(len(text), 1), size):
+    """Chunks that start at multiples of ``size`` and reach to the first piece
+    boundary at or after the next multiple (or the end).
+
+    Where a piece is longer than that, chunks that would lie inside it are left
+    out, so a text without any boundary is one chunk.
+    """
+    start = 0
+    while True:
         end = BOUNDARY.search(text, start + size) if start + size < len(text) else None
         yield text[max(start - 1, 0):end.start() if end else len(text)]
+        if end is None:
+            return
+        start = end.start() // size * size
 
 
 def own_part(chunk: str, part: int) -> str:

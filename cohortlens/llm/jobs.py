@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (bpe, decontamination, language, main_text, near_copies, personal_data, quality,
-                            repeats, repetitions, shards, similar_vectors, training_order)
+                            repeats, repetitions, shards, similar_vectors, token_alignment,
+                            training_order)
 from cohortlens.llm.common import serve_package, sha256_text
 from cohortlens.plans import tables
 from cohortlens.session import run_dir
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Two tokenizers whose tokens are compared: ranks of a byte-level BPE, and a sentencepiece model.
+ALIGNED_FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -134,3 +137,12 @@ def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group embeddings with a cosine of 0.9 or more; the first of each group is kept."""
     groups = similar_vectors.similar_vectors(read_table(spark, base_dir, "embeddings"), least_cosine=0.9)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Align the tokens of two tokenizers in every document and score the links by how common they are."""
+    first, second = (os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    aligned = token_alignment.align_documents(read_table(spark, base_dir, "documents"), bpe.Vocabulary.read(first),
+                                              token_alignment.PieceModel.read(second))
+    return token_alignment.score_documents(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -46,3 +46,19 @@ def test_job_digests(spark, sf001):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_white_space_of_any_length():
+    words = jobs.vocabulary()
+    tik = reference(words)
+    for size in (999, 1001, 30_000):
+        for text in (" " * size + "a", "b" + "\n" * size + "a", "\t " * size, " " * size):
+            assert words.encode(text).tolist() == tik.encode_ordinary(text)
+    assert len(words.encode("\n" * 3_000_000 + "a")) > 1
+
+
+def test_texts_without_white_space_are_not_copied():
+    for text in ("漢字。" * 200_000, "x" * 500_000, "漢字" * 300_000):
+        chunks = list(bpe.overlapping_chunks(text, 10_000))
+        assert sum(map(len, chunks)) < 1.1 * len(text)
+        assert "".join(bpe.own_part(chunk, part) for part, chunk in enumerate(chunks)) == text
