@@ -27,6 +27,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def sha256_text(column):
     """Lowercase hexadecimal SHA-256 of a string or binary column."""
     return F.sha2(column.cast("binary"), 256)
@@ -34,13 +42,20 @@ def sha256_text(column):
 
 _served: set[str] = set()
 
+#: Texts that a Python worker gets at once.  Spark's own limit of 10,000 takes hundreds of MB of long texts.
+BATCH_SETTING, BATCH_ROWS, SPARK_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000", "10000"
+
 
 def serve_package(spark: SparkSession) -> None:
-    """Let the Python workers of this application import the package.
+    """Let the Python workers of this application import the package, and hand them small batches.
 
-    Spark's own file server hands it out, once per application.  A package
-    that came as an archive is with the workers already.
+    Call it before building a function for the workers: the function carries
+    the list of files that it needs.  Spark's own file server hands the package
+    out, once per application; one that came as an archive is with the workers
+    already.  A batch size that the session sets itself stays.
     """
+    if spark.conf.get(BATCH_SETTING, SPARK_BATCH_ROWS) == SPARK_BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     source, application = Path(cohortlens.__file__).parent, spark.sparkContext.applicationId
     if application not in _served and source.is_dir():
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cohortlens-code-')}/cohortlens", "zip",

@@ -24,6 +24,7 @@ ALIGNED_FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of the data folder.  Python functions built after this call find the package on every executor."""
     serve_package(spark)
     return tables.read_table(spark, base_dir, name)
 
@@ -62,15 +63,17 @@ def predict_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract the article of every page."""
+    pages = read_table(spark, base_dir, "pages")
     text = main_text.main_text_column(F.col("html"), main_text.train(), spark)
-    return (read_table(spark, base_dir, "pages").select("page_id", "url", text.alias("text"))
+    return (pages.select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find personal data in every document: counts per pattern kind and all spans."""
+    docs = read_table(spark, base_dir, "documents")
     spans = personal_data.spans_column(F.col("text"), personal_data.train(), spark)
-    found = read_table(spark, base_dir, "documents").select("doc_id", spans.alias("found"))
+    found = docs.select("doc_id", spans.alias("found"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

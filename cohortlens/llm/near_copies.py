@@ -26,13 +26,16 @@ GROUP_SETS = 2000
 #: Buckets that narrow the documents whose sets are sent on.
 DOCUMENT_BUCKETS = 1 << 20
 
+#: Words whose hashes a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
+
 _WEIGHTS = [np.uint64(w) for w in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

@@ -79,6 +79,8 @@ def write_shards(docs: DataFrame, vocabulary: Vocabulary, path: str, key: int) -
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     end = len(vocabulary.ranks())
+    if end > np.iinfo(np.uint16).max:
+        raise ValueError(f"records hold ids of two bytes, too few for the {end} ids of this vocabulary")
     order = ordered(docs, key)
     shards = order.agg(F.max("shard")).first()[0] or 0
 

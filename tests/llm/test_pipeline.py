@@ -34,3 +34,19 @@ def test_near_copies_are_told_by_text(spark, sf001):
 
 def test_whole_run(spark, sf001):
     assert 0 < corpus_pipeline.run(spark, sf001).count() < spark.read.parquet(f"{sf001}/documents.parquet").count()
+
+
+def test_documents_without_any_known_language_stay(spark, sf001):
+    # Made-up documents with columns that a stage could use for itself.
+    rows = [(1, "a text of nobody's language", None, "x", "k"), (2, "другой текст", None, "y", "l"), (3, "12", None, "z", "m")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, predicted string, key string")
+    left = corpus_pipeline.identify_language(spark, docs, sf001)
+    assert sorted(map(tuple, left.collect())) == rows[:2]
+    left = corpus_pipeline.drop_near_copies(spark, left, sf001)
+    assert sorted(map(tuple, left.collect())) == rows[:2]
+
+
+def test_empty_table(spark, sf001):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf001).count() == 0
