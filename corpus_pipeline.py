@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, decontamination, jobs, language, near_copies, personal_data
-from cohortlens.llm.common import serve_package, sha256_text, stored
+from cohortlens.llm.common import free_name, serve_package, sha256_text, stored
 from cohortlens.plans.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any language (no text or no letters); fill in a missing ``lang``."""
+    """Drop documents without any language (no text or no letters); fill in a missing ``lang``.
+
+    Languages are learned from the documents that have a ``lang``.  If none
+    has, all texts with letters stay, and stay without ``lang``.
+    """
     serve_package(spark)
     model = language.learn_languages(docs)
-    found = language.language_column(F.col("text"), model, spark)["lang"]
-    columns = [F.coalesce("lang", "predicted").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
-    return docs.withColumn("predicted", found).where(F.col("predicted") != language.UNDETERMINED).select(*columns)
+    predicted = free_name(docs, "predicted")
+    found = docs.withColumn(predicted, language.language_column(F.col("text"), model, spark)["lang"])
+    known = F.nullif(F.col(predicted), F.lit(language.UNDETERMINED))
+    columns = [F.coalesce("lang", known).alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
+    return found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).select(*columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,18 +39,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     one stays.  Documents without an identifier stay.
     """
     serve_package(spark)
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    known = keyed.where("_key IS NOT NULL")
-    groups = near_copies.near_copies(known.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80)
-    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    known = keyed.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "doc_id", "text")
+    groups = near_copies.near_copies(known.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
+    rows = groups.groupBy(F.col("doc_id").alias("key")).agg(
         F.first("component_id").alias("component"), F.count("*").alias("n_rows"))
     in_component = Window.partitionBy("component")
     crowded = stored(rows.withColumn("n_keys", F.count("*").over(in_component)).where("n_keys > 1 OR n_rows > 1")
-                     .select("_key", "component"), "copies")
-    first = (known.select("_key", "doc_id").join(crowded, "_key").groupBy("component")
-             .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
-    one_each = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
-    return keyed.join(crowded, "_key", "left_anti").unionByName(one_each).select(*docs.columns)
+                     .select("key", "component"), "copies")
+    first = (known.select("key", "doc_id").join(crowded, "key").groupBy("component")
+             .agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key"))
+    one_each = keyed.join(first.withColumnRenamed("key", key), key, "left_semi").dropDuplicates([key])
+    alone = keyed.join(crowded.select(F.col("key").alias(key)), key, "left_anti")
+    return alone.unionByName(one_each).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
