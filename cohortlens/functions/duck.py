@@ -39,9 +39,9 @@ def whole_sql(c: str) -> str:
 
 
 def percent_sql(num: str, den: str) -> str:
-    """``num / den * 100`` rounded half to even to three decimals."""
+    """``100 * num / den`` rounded half to even to three decimals."""
     return (f"(CASE WHEN CAST({den} AS DOUBLE) <> 0 THEN "
-            f"round_even(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) * 100.0 * 1000.0, 0) / 1000.0 END)")
+            f"round_even(100.0 * CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) * 1000.0, 0) / 1000.0 END)")
 
 
 def ratio_sql(num: str, den: str) -> str:

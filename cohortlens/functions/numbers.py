@@ -25,11 +25,14 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def percent(num: Column | str, den: Column | str, digits: int = 3) -> Column:
-    """``num / den * 100`` rounded half to even to ``digits`` decimals.
+    """``100 * num / den`` rounded half to even to ``digits`` decimals.
 
-    The rounding is done on the scaled double with ``rint``, which gives the
-    same answer as rounding a float64 array in NumPy; Spark's ``round`` and
-    ``bround`` work on the decimal expansion and disagree on many ties.
+    The product comes first, so 23 of 320 are exactly 7.1875, a tie that goes
+    to 7.188.  The rounding is done on the scaled double with ``rint``, which
+    gives the same answer as rounding a float64 array in NumPy; Spark's
+    ``round`` and ``bround`` work on the decimal expansion and disagree on
+    many ties.
     """
     scale = float(10 ** digits)
-    return F.rint(ratio(num, den) * F.lit(100.0) * F.lit(scale)) / F.lit(scale)
+    hundredfold = _as_col(num).cast("double") * F.lit(100.0)
+    return F.rint(ratio(hundredfold, den) * F.lit(scale)) / F.lit(scale)

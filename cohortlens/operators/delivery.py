@@ -16,11 +16,13 @@ from cohortlens.functions.duck import month_sql
 from cohortlens.session import materialize
 from cohortlens.sources.layout import CORE_COLUMNS, PANEL_COLUMNS, PANEL_LAYOUT
 from cohortlens.sources.lines import REASON_BAD_NUMBER, REASON_EMPTY, REASON_FIELD_COUNT, invalid_lines, valid_records
+from cohortlens.sources.parts import same_keys
 
 #: Restated loan-months that are sent to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
 RECORD_COLUMNS = ["line_id", *CORE_COLUMNS]
+LOAN_MONTH = ["loan_id", "act_month"]
 
 
 def quarantine_bad_lines(parsed: DataFrame) -> DataFrame:
@@ -145,20 +147,41 @@ def upsert_panel(panel: DataFrame, parsed: DataFrame) -> DataFrame:
 
     Panel rows whose (loan_id, month) has no delivered record are kept as
     they are, repeats and unparseable months included, with a NULL
-    ``line_id``.  Running the merge twice gives the same rows as once.  The
-    replaced loan-months are found on narrow keys first, so the full-width
-    panel only meets that small key set (new months match nothing).
+    ``line_id`` and ``delivered_at``.  Running the merge twice gives the same
+    rows as once.  The replaced loan-months are found on narrow keys first, so
+    the full-width panel only meets that small key set (new months match
+    nothing).
     """
     kept = materialize(latest_records(parsed))
     delivered = kept.select("loan_id", F.col("act_month").alias("_month"))
     replaced = panel_keys_matching(panel, delivered)
     base = panel.select(*PANEL_COLUMNS).withColumn("_month", parse_month("act_period"))
     untouched = base.join(replaced, ["loan_id", "_month"], "left_anti")
-    old = untouched.select(F.lit(None).cast("bigint").alias("line_id"), *PANEL_COLUMNS)
-    new = kept.select("line_id", *PANEL_COLUMNS)
+    old = untouched.select(F.lit(None).cast("bigint").alias("line_id"),
+                           F.lit(None).cast("timestamp").alias("delivered_at"), *PANEL_COLUMNS)
+    new = kept.select("line_id", "delivered_at", *PANEL_COLUMNS)
     return old.unionByName(new)
 
 
+def newer_records(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Records newer than every version that ``held`` has of their loan-month.
+
+    Newer means a later ``delivered_at``, then a larger ``line_id``; rows of
+    ``held`` without them are older than any record.  Adds ``restates``: whether
+    ``held`` has the loan-month at all.  Only its keys and versions are read,
+    and only those of restated loan-months meet the records.
+    """
+    version = F.struct("delivered_at", "line_id")
+    delivered = records.select(*LOAN_MONTH)
+    known = materialize(held.join(delivered, same_keys(held, delivered, LOAN_MONTH), "left_semi")
+                        .groupBy(*LOAN_MONTH).agg(F.max(version).alias("newest")))
+    known = F.broadcast(known) if known.count() <= BROADCAST_KEYS else known
+    compared = records.join(known, same_keys(records, known, LOAN_MONTH), "left")
+    return (compared.where(F.col("newest").isNull() | F.col("newest.delivered_at").isNull() | (
+                F.struct(records["delivered_at"], records["line_id"]) > F.col("newest")))
+            .select(*[records[name] for name in records.columns], F.col("newest").isNotNull().alias("restates")))
+
+
 def _sql_record_fields() -> str:
     text = "(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END)"
     checks = []

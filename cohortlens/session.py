@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: dates are handled in UTC, AQE
 # re-plans joins and coalesces small shuffle partitions at run time, and skew
@@ -70,13 +70,15 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write a small shared intermediate to the checkpoint folder and read it from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it from there.
 
     Spark plans every consumer of a DataFrame separately, so an extract used
     by several branches of one report would otherwise be recomputed (and the
-    panel rescanned) once per branch.  A reliable checkpoint runs the extract
-    once, survives executor loss and cuts the lineage.
+    panel rescanned) once per branch.  The files survive lost executors, each
+    consumer reads only its columns, and their size tells Spark what it can
+    broadcast.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -37,14 +38,14 @@ def publish(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    fs, marker = _fs(spark, f"{table_root.rstrip('/')}/{COMMITS}/{version}")
+    fs, marker = file_system(spark, f"{table_root.rstrip('/')}/{COMMITS}/{version}")
     fs.create(marker, False).close()
     return target
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest committed version, or None when nothing is committed."""
-    fs, commits = _fs(spark, f"{table_root.rstrip('/')}/{COMMITS}")
+    fs, commits = file_system(spark, f"{table_root.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
         return None
     names = [status.getPath().getName() for status in fs.listStatus(commits)]

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.sources.published import _fs
+from cohortlens.sources.published import file_system
 
 COMMITS = "_commits"
 
 
 def _committed(spark: SparkSession, root: str) -> dict[int, str]:
-    fs, commits = _fs(spark, f"{root}/{COMMITS}")
+    fs, commits = file_system(spark, f"{root}/{COMMITS}")
     if not fs.exists(commits):
         return {}
     chosen: dict[int, str] = {}
@@ -43,7 +43,7 @@ def commit_batch(outputs: dict[str, DataFrame], root: str, batch_id: int) -> boo
     name = f"{batch_id:012d}-{uuid.uuid4().hex}"
     for part, df in outputs.items():
         df.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(f"{root}/data/{name}/{part}")
-    fs, marker = _fs(spark, f"{root}/{COMMITS}/{name}")
+    fs, marker = file_system(spark, f"{root}/{COMMITS}/{name}")
     fs.create(marker, False).close()
     return True
 
