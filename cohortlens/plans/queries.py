@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outlook, quality, sellers, trailing, views
-from cohortlens.plans import ingest, reporting, tables
+from cohortlens.plans import extract_store, ingest, reporting, tables
 from cohortlens.session import materialize, run_dir
 from cohortlens.sources.lines import parse_lines
 from cohortlens.streaming import jobs as streams
@@ -218,6 +218,11 @@ def upsert_panel_deliveries(spark: SparkSession, base_dir: str, target: str | No
                                           target or run_dir(spark, "panel_upsert"))
 
 
+def update_report_extracts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return extract_store.update_report_extracts(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
+                                                target or run_dir(spark, "report_extracts"))
+
+
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.quarantine_report(tables.lines(spark, base_dir))
 

@@ -5,19 +5,22 @@
   as delivered lines, so a malformed row is reported instead of being
   silently mis-typed (Spark's own CSV reader skips field-count checks on
   pruned reads and rejects ``80.0`` only for some types).
-* :func:`publish_panel` replaces the panel table as a whole, atomically.
+* :func:`publish_load` writes valid records and invalid lines in one pass and
+  replaces both as a whole.
 * :func:`export_by_orig_year` writes the panel laid out by origination year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import parse_month
 from cohortlens.sources.layout import PANEL_COLUMNS, panel_schema
-from cohortlens.sources.lines import invalid_lines, parse_lines, valid_records
+from cohortlens.sources.lines import parse_lines, valid_records
 from cohortlens.sources.published import current_version, publish
 
 
@@ -37,22 +40,41 @@ def panel_rows(parsed: DataFrame, lineage: tuple[str, ...] = ("line_id",)) -> Da
     return valid_records(parsed).select(*PANEL_COLUMNS, *lineage)
 
 
-def publish_panel(parsed: DataFrame, panel_root: str, quarantine_root: str,
-                  lineage: tuple[str, ...] = ("line_id",),
-                  quarantine_cols: tuple[str, ...] = ("line_id", "archive_name", "member_name", "line_no")) -> str:
-    """Publish valid lines as a new panel version and invalid ones to a quarantine.
+#: Folder of the valid records in a version of a load.
+VALID_PART = "record=valid"
+
+
+@dataclass
+class Load:
+    """A published load: its valid records, the lines set aside, and how many there were."""
+
+    panel: DataFrame
+    quarantine: DataFrame
+    lines: int
+    invalid: int
+
+
+def publish_load(parsed: DataFrame, table_root: str, lineage: tuple[str, ...] = ("line_id",),
+                 quarantine_cols: tuple[str, ...] = ("line_id", "archive_name", "member_name", "line_no")) -> Load:
+    """Publish valid records and invalid lines together, as two parts of one new version.
 
-    Parsing is persisted once and both outputs are written from it.  The
-    quarantine is committed first; the panel version becomes current only
-    after its own write succeeds, so a failed run leaves the previous panel.
+    Every line is parsed once and written once, to the part where it belongs,
+    and counted on the way.  Valid records carry their typed fields and
+    ``lineage``; invalid lines their text, the reason and ``quarantine_cols``.
+    A failed run leaves the version before.
     """
-    parsed = parsed.persist()
-    try:
-        publish(invalid_lines(parsed).select(*quarantine_cols, "line", "reason", "field_count", "bad_field"),
-                quarantine_root)
-        return publish(panel_rows(parsed, lineage), panel_root)
-    finally:
-        parsed.unpersist()
+    is_valid = F.col("reason").isNull()
+    counted = Observation()
+    kept = list(dict.fromkeys([*lineage, *quarantine_cols]))
+    rows = parsed.observe(counted, F.count(F.lit(1)).alias("lines"), F.count("reason").alias("invalid")).select(
+        *[F.when(is_valid, F.col(name)).alias(name) for name in PANEL_COLUMNS], *kept,
+        F.when(~is_valid, F.col("line")).alias("line"), "reason", "field_count", "bad_field",
+        F.when(is_valid, "valid").otherwise("invalid").alias("record"))
+    folder = publish(rows, table_root, partition_by=["record"])
+    written = parsed.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Load(written.where("record = 'valid'").select(*PANEL_COLUMNS, *lineage),
+                written.where("record = 'invalid'").select(*quarantine_cols, "line", "reason", "field_count", "bad_field"),
+                counted.get["lines"], counted.get["invalid"])
 
 
 def export_by_orig_year(panel: DataFrame, table_root: str) -> str:

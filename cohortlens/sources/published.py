@@ -63,8 +63,8 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def register_table(spark: SparkSession, name: str, table_root: str, schema=None, source: str = "parquet",
-                   **options: str) -> DataFrame:
-    """Point catalog table ``name`` at the newest committed version of a table.
+                   part: str = "", **options: str) -> DataFrame:
+    """Point catalog table ``name`` at the newest committed version of a table, or at one ``part`` folder of it.
 
     The old definition is dropped and a new one created over the committed
     folder (the data itself is not touched), so SQL users see the replacement
@@ -74,4 +74,4 @@ def register_table(spark: SparkSession, name: str, table_root: str, schema=None,
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=folder, source=source, schema=schema, **options)
+    return spark.catalog.createTable(name, path=f"{folder}/{part}".rstrip("/"), source=source, schema=schema, **options)
