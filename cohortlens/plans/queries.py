@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outlook, quality, sellers, trailing, views
 from cohortlens.plans import extract_store, ingest, reporting, tables
 from cohortlens.session import materialize, run_dir
+from cohortlens.sources.buckets import publish_by_loan
 from cohortlens.sources.lines import parse_lines
 from cohortlens.streaming import jobs as streams
 
@@ -218,6 +219,14 @@ def upsert_panel_deliveries(spark: SparkSession, base_dir: str, target: str | No
                                           target or run_dir(spark, "panel_upsert"))
 
 
+def originations_from_loan_buckets(spark: SparkSession, base_dir: str, target: str | None = None,
+                                   table: str = "loan_panel_by_loan", buckets: int | None = None) -> DataFrame:
+    """Lay the panel out by loan and count originations from it; the count itself moves no loan between tasks."""
+    by_loan = publish_by_loan(tables.panel(spark, base_dir), table, target or run_dir(spark, "panel_by_loan"),
+                              buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return extracts.originations(by_loan)
+
+
 def update_report_extracts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     return extract_store.update_report_extracts(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
                                                 target or run_dir(spark, "report_extracts"))
