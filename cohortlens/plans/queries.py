@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outlook, quality, sellers, trailing, views
+from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outcomes, outlook, quality, sellers, trailing, views
 from cohortlens.plans import extract_store, ingest, reporting, tables
 from cohortlens.session import materialize, run_dir
 from cohortlens.sources.buckets import publish_by_loan
@@ -219,6 +219,19 @@ def upsert_panel_deliveries(spark: SparkSession, base_dir: str, target: str | No
                                           target or run_dir(spark, "panel_upsert"))
 
 
+def payoff_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.payoff_speeds(tables.panel(spark, base_dir))
+
+
+def foreclosure_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.foreclosure_losses(tables.panel(spark, base_dir))
+
+
+def repurchase_case_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.repurchase_case_files(
+        delivery.upsert_panel(tables.panel(spark, base_dir), parse_lines(tables.lines(spark, base_dir))))
+
+
 def originations_from_loan_buckets(spark: SparkSession, base_dir: str, target: str | None = None,
                                    table: str = "loan_panel_by_loan", buckets: int | None = None) -> DataFrame:
     """Lay the panel out by loan and count originations from it; the count itself moves no loan between tasks."""
