@@ -10,14 +10,15 @@ line text rather than the text itself.
 Every job is built so its final result does not depend on batch boundaries,
 arrival order or restarts: appends are committed once per batch, counts
 de-duplicate by text before counting, and "first copy" or "latest record"
-choices are monotone aggregates (min or max of an ordered struct) whose
-latest emitted value is the answer.
+choices are aggregates (min or max of an ordered struct).  The results of
+grouped streams are read from their state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions import parse_month, quarter_key
@@ -27,6 +28,7 @@ from cohortlens.operators.extracts import REPURCHASE_CODE
 from cohortlens.session import materialize
 from cohortlens.sources.layout import CORE_COLUMNS, PANEL_COLUMNS, PANEL_LAYOUT
 from cohortlens.sources.lines import invalid_lines, parse_lines, valid_records
+from cohortlens.sources.published import file_system
 from cohortlens.streaming.batchlog import commit_batch, read_batches
 
 LINES_SCHEMA = ("line_id bigint, archive_name string, member_name string, line_no int, "
@@ -63,29 +65,22 @@ def _digest(c: str = "line"):
     return F.unhex(F.sha2(F.col(c), 256))
 
 
-def _run(frame: DataFrame, out_dir: str, mode: str, outputs,
-         state_partitions: int | None = None) -> StreamingQuery:
-    """Run ``frame`` to the end of the available input, committing each batch.
+def _keep_state(frame: DataFrame, out_dir: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Run a grouped stream to the end of the available input; its result is the state in the checkpoint.
 
-    ``state_partitions`` fixes the number of state partitions of a stateful
-    stream.  It is recorded in the checkpoint when the stream first starts and
-    cannot change afterwards, so it is chosen here rather than inherited from
-    whatever the session's shuffle setting happens to be.
+    Nothing else is written, so there are no outdated updates to read later.
+    ``state_partitions`` fixes the number of state partitions.  It is recorded
+    in the checkpoint when the stream first starts and cannot change
+    afterwards, so it is chosen here rather than inherited from whatever the
+    session's shuffle setting happens to be.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            commit_batch(outputs(batch), out_dir, batch_id)
-        finally:
-            batch.unpersist()
-
     spark = frame.sparkSession
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     if state_partitions:
         spark.conf.set(key, str(state_partitions))
     try:
-        query = (frame.writeStream.outputMode(mode).foreachBatch(write)
+        query = (frame.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", f"{out_dir}/_checkpoint")
                  .trigger(availableNow=True).start())
     finally:
@@ -94,6 +89,15 @@ def _run(frame: DataFrame, out_dir: str, mode: str, outputs,
     return query
 
 
+def _state(spark: SparkSession, out_dir: str, keys: str, value: str) -> DataFrame:
+    """The grouping keys and the aggregate of a stream as of its last finished batch; empty before the first."""
+    fs, state = file_system(spark, f"{out_dir}/_checkpoint/state")
+    if not fs.exists(state):
+        return spark.createDataFrame([], f"{keys}, {value}")
+    return (spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
+            .select("key.*", F.col("value.*")).toDF(*T._parse_datatype_string(f"{keys}, {value}").names))
+
+
 def ingest(stream: DataFrame, out_dir: str) -> StreamingQuery:
     """Append valid records (all 108 fields) to the panel and invalid lines to a quarantine."""
     parsed = parse_lines(stream)
@@ -105,7 +109,17 @@ def ingest(stream: DataFrame, out_dir: str) -> StreamingQuery:
                 "line_id", "archive_name", "member_name", "line_no", "line", "reason", "field_count", "bad_field"),
         }
 
-    return _run(parsed, out_dir, "append", outputs)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            commit_batch(outputs(batch), out_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (parsed.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
 def ingested_panel(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,15 +149,12 @@ def event_counts(stream: DataFrame, out_dir: str, by_seller: bool = False,
         events = events.where(F.col("seller").isNotNull())
     distinct = events.select(*keys, _digest().alias("_digest")).dropDuplicates(["_digest"])
     counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("loan_count"))
-    return _run(counts, out_dir, "update", lambda batch: {"counts": batch}, state_partitions)
+    return _keep_state(counts, out_dir, state_partitions)
 
 
 def current_counts(spark: SparkSession, out_dir: str, by_seller: bool = False) -> DataFrame:
-    """Latest emitted count per key (counts only grow, so the latest is the largest)."""
-    keys = ["repurchase_quarter", "seller"] if by_seller else ["repurchase_quarter"]
-    schema = "repurchase_quarter date, " + ("seller string, " if by_seller else "") + "loan_count bigint"
-    return read_batches(spark, out_dir, "counts", schema).groupBy(*keys).agg(
-        F.max("loan_count").alias("loan_count"))
+    """The current count per key."""
+    return _state(spark, out_dir, "repurchase_quarter date" + (", seller string" if by_seller else ""), "loan_count bigint")
 
 
 def dedupe_lines(stream: DataFrame, out_dir: str, state_partitions: int | None = None) -> StreamingQuery:
@@ -151,15 +162,13 @@ def dedupe_lines(stream: DataFrame, out_dir: str, state_partitions: int | None =
     firsts = (stream.where(F.col("line") != F.lit(""))
               .groupBy(_digest().alias("_digest"))
               .agg(F.min(F.struct("delivered_at", "line_id")).alias("first")))
-    return _run(firsts, out_dir, "update", lambda batch: {"firsts": batch}, state_partitions)
+    return _keep_state(firsts, out_dir, state_partitions)
 
 
 def deduped_lines(spark: SparkSession, out_dir: str, landing_dir: str) -> DataFrame:
     """One row per distinct text: the earliest copy, joined back to the landed lines."""
-    firsts = read_batches(spark, out_dir, "firsts",
-                          "_digest binary, first struct<delivered_at: timestamp, line_id: bigint>")
-    winners = firsts.groupBy("_digest").agg(F.min("first").alias("first")).select(
-        F.col("first.line_id").alias("line_id"))
+    firsts = _state(spark, out_dir, "_digest binary", "first struct<delivered_at: timestamp, line_id: bigint>")
+    winners = firsts.select("first.line_id")
     landed = spark.read.schema(LINES_SCHEMA).parquet(landing_dir)
     return landed.join(winners, "line_id", "left_semi")
 
@@ -171,15 +180,15 @@ def loan_latest_status(stream: DataFrame, out_dir: str, state_partitions: int |
                .where(F.col("act_month").isNotNull()))
     latest = records.groupBy("loan_id").agg(F.max(F.struct(
         "act_month", "delivered_at", "line_id", "dlq_status", "current_upb", "zero_bal_code")).alias("s"))
-    return _run(latest, out_dir, "update", lambda batch: {"latest": batch}, state_partitions)
+    return _keep_state(latest, out_dir, state_partitions)
 
 
 def latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per loan from the latest emitted state."""
-    schema = ("loan_id string, s struct<act_month: date, delivered_at: timestamp, line_id: bigint, "
-              "dlq_status: string, current_upb: decimal(18,2), zero_bal_code: string>")
-    best = read_batches(spark, out_dir, "latest", schema).groupBy("loan_id").agg(F.max("s").alias("s"))
-    return best.select("loan_id", "s.act_month", "s.dlq_status", "s.current_upb", "s.zero_bal_code", "s.line_id")
+    """One row per loan with its latest status."""
+    latest = _state(spark, out_dir, "loan_id string",
+                    "s struct<act_month: date, delivered_at: timestamp, line_id: bigint, "
+                    "dlq_status: string, current_upb: decimal(18,2), zero_bal_code: string>")
+    return latest.select("loan_id", "s.act_month", "s.dlq_status", "s.current_upb", "s.zero_bal_code", "s.line_id")
 
 
 _VALID = f"({VALID_RECORDS_SQL})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import delivery
 from cohortlens.plans import tables
-from cohortlens.session import run_dir
+from cohortlens.session import materialize, run_dir
 from cohortlens.sources.lines import parse_lines
 from cohortlens.streaming import batchlog
 from cohortlens.streaming import jobs as sj
@@ -39,7 +39,7 @@ def test_every_line_lands_once(spark, lines):
     first = lines.limit(6).withColumn("archive_name", F.lit(None).cast("string")).withColumn(
         "delivered_at", F.lit("2020-01-01 00:00:00").cast("timestamp"))
     second = first.withColumn("line_id", -1 - F.col("line_id")).withColumn("archive_name", F.lit("second.zip"))
-    first, second = first.localCheckpoint(), second.localCheckpoint()
+    first, second = materialize(first), materialize(second)
     for delivered in (first, first.unionByName(second), second):
         sj.stage_lines(delivered, landing, files=1)
     landed = [r.line_id for r in spark.read.parquet(landing).collect()]
