@@ -19,7 +19,7 @@ from cohortlens.operators.curves import ANNUAL_CURVES_SQL, MILESTONES, QUARTERLY
 from cohortlens.operators.trailing import TRAILING_RATES_SQL
 
 DEFAULT_METRIC = "age_repurch_rate"
-_METRICS = ("age_repurch_rate", "age_repurch_orig_upb_at_terminal_rate", "age_repurch_upb_rate")
+METRICS = ("age_repurch_rate", "age_repurch_orig_upb_at_terminal_rate", "age_repurch_upb_rate")
 
 
 def rates_at_age(annual: DataFrame, age: int = 3) -> DataFrame:
@@ -30,7 +30,7 @@ def rates_at_age(annual: DataFrame, age: int = 3) -> DataFrame:
 
 def metric_column(metric: str) -> str:
     """The annual-curve column for a metric name; unknown names mean the balance rate."""
-    return metric if metric in _METRICS[:2] else "age_repurch_upb_rate"
+    return metric if metric in METRICS[:2] else "age_repurch_upb_rate"
 
 
 def _series(df: DataFrame, key: str, x: str, y: str) -> DataFrame:

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import counts, curves, delinquency, delivery, estimates, extracts, outcomes, outlook, quality, sellers, trailing, views
-from cohortlens.plans import extract_store, ingest, reporting, tables
+from cohortlens.functions import parse_month
+from cohortlens.operators import (counts, curves, delinquency, delivery, estimates, extracts, outcomes, outlook, peers,
+                                  quality, sellers, trailing, views)
+from cohortlens.plans import chart_functions, cleaning, extract_store, ingest, reporting, tables, version_store
 from cohortlens.session import materialize, run_dir
 from cohortlens.sources.buckets import publish_by_loan
 from cohortlens.sources.lines import parse_lines
@@ -245,6 +247,31 @@ def update_report_extracts(spark: SparkSession, base_dir: str, target: str | Non
                                                 target or run_dir(spark, "report_extracts"))
 
 
+def panel_versions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return version_store.panel_versions(tables.panel(spark, base_dir), tables.lines(spark, base_dir),
+                                        target or run_dir(spark, "panel_versions"))
+
+
+def clean_panel(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the panel and return its main columns, with both months as dates."""
+    clean = cleaning.clean_panel(tables.panel(spark, base_dir), target or run_dir(spark, "clean_panel")).panel
+    return clean.select("loan_id", parse_month("act_period").alias("act_month"), "seller",
+                        parse_month("orig_date").alias("orig_dated"), "orig_upb", "current_upb", "dlq_status",
+                        "zero_bal_code", "last_upb")
+
+
+def repurchase_peers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return peers.repurchase_peers(tables.panel(spark, base_dir))
+
+
+def query_charts(spark: SparkSession, base_dir: str, text: str = "SELECT * FROM rates_at_age(12)") -> DataFrame:
+    """Run SQL text over the published reports and their chart functions."""
+    chart_functions.register_charts(spark, annual_curves(spark, base_dir), recent_curves(spark, base_dir),
+                                    trailing_rates(spark, base_dir), _counts(spark, base_dir),
+                                    _seller_counts(spark, base_dir))
+    return spark.sql(text)
+
+
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.quarantine_report(tables.lines(spark, base_dir))
 
