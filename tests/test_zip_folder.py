@@ -28,10 +28,14 @@ def test_lines_of_every_member(spark, folder, chunk_bytes):
         ("d1.zip", "2021Q4.csv", 1, ""), ("later/d1.ZIP", "a/b.csv", 1, "x"), ("later/d1.ZIP", "a/b.csv", 2, "y")])
 
 
-def test_every_member_has_its_task(spark, folder):
-    members = zip_folder_lines(spark, folder).select("archive_name", "member_name", F.spark_partition_id().alias("task"))
-    assert zip_folder_lines(spark, f"file://{folder}").rdd.getNumPartitions() == 5
-    assert members.distinct().count() == members.select("task").distinct().count() == 5
+def test_large_members_have_their_own_task(spark, tmp_path):
+    texts = {"1.csv": b"ab\n", "2.csv": b"c\n", "3.csv": bytes(range(97, 120)) * 2, "4.csv": b"d\n", "5.csv": b""}
+    (tmp_path / "d.zip").write_bytes(zip_bytes(texts))
+    lines = zip_folder_lines(spark, f"file://{tmp_path}", task_bytes=20)
+    tasks = {}
+    for row in lines.select("member_name", F.spark_partition_id().alias("task")).distinct().collect():
+        tasks.setdefault(row.task, []).append(row.member_name)
+    assert sorted(sorted(names) for names in tasks.values()) == [["1.csv", "2.csv"], ["3.csv"], ["4.csv", "5.csv"]]
 
 
 def test_folder_without_archives(spark, tmp_path):
