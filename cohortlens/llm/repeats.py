@@ -5,9 +5,8 @@ smallest hash, so equal strings have equal anchors at the same place.  Only
 contexts of anchors that occur again are compared:
 
 1. Contexts that repeat an earlier context as a whole are repeats throughout.
-2. The others are sorted into groups of equal suffixes, one column of all
-   contexts at a time: a suffix's group is named by that of the suffix one byte
-   shorter and its own first byte.  All suffixes are renamed at each column.
+2. The suffixes of the others are sorted by groups of equal Lyndon prefixes
+   (see :mod:`cohortlens.llm.suffix_order`), which puts equal strings side by side.
 
 Anchors with too many contexts for one comparison, such as those of a line in
 a third of all documents, have the hash of each string looked up instead.
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import stored
+from cohortlens.llm.suffix_order import suffix_ranks
 
 #: Bytes of a string that must not occur twice.
 LENGTH = 100
@@ -36,6 +36,8 @@ BLOCK_BYTES = 1 << 23
 FILTER_BITS, PIECE_BITS = 1 << 26, 1 << 16
 #: Contexts compared at once; the strings of anchors with more are told apart by their hashes.
 BATCH_CONTEXTS = 100_000
+#: Neighbouring strings compared at once, which bounds memory.
+COMPARED_STRINGS = 100_000
 
 _FACTOR = 0x2545F4914F6CDD1D
 _BYTES = np.array([int.from_bytes(hashlib.md5(bytes([b])).digest()[:8], "little") | 1 for b in range(256)], np.uint64)
@@ -159,17 +161,14 @@ def _compared(wanted, crowded: np.ndarray):
     return find
 
 
-def suffix_groups(columns: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Groups of equal suffixes, for all rows and every start column.
-
-    Column 0 is next to the end.  ``group`` tells which rows may be equal at
-    all.  Row r of the result at column c names the group of its last c bytes.
-    """
-    out = np.empty((columns.shape[1] + 1, len(columns)), np.int64)
-    out[0] = group
-    for c in range(columns.shape[1]):
-        out[c + 1] = np.unique(out[c] << 9 | columns[:, c], return_inverse=True)[1]
-    return out
+def _same_strings(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the string at each place equals that at the place before."""
+    strings = np.lib.stride_tricks.sliding_window_view(codes, LENGTH)
+    same = np.zeros(len(places), bool)
+    for at in range(1, len(places), COMPARED_STRINGS):
+        later = places[at:at + COMPARED_STRINGS]
+        same[at:at + len(later)] = (strings[later] == strings[places[at - 1:at - 1 + len(later)]]).all(axis=1)
+    return same
 
 
 def repeated_starts(side, before, starts, texts, source) -> np.ndarray:
@@ -177,23 +176,35 @@ def repeated_starts(side, before, starts, texts, source) -> np.ndarray:
 
     Rows with the same ``source`` are one context of a document that is there several times.
     """
-    rows, reach = len(side), LENGTH - ANCHOR
-    left, right = np.full((rows, reach), 256, np.int64), np.full((rows, LENGTH), 256, np.int64)
-    sizes = np.array([len(t) for t in texts])
-    row = np.repeat(np.arange(rows), sizes)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes + before, sizes)
-    codes = np.frombuffer(b"".join(texts), np.uint8)
-    left[row[column < 0], -1 - column[column < 0]] = codes[column < 0]
-    right[row[column >= 0], column[column >= 0]] = codes[column >= 0]
-    group = np.unique(side, return_inverse=True)[1]
-    by_left, by_right = suffix_groups(left, group), suffix_groups(right, group)
-    repeated = np.zeros((rows, reach + 1), bool)
-    for k in range(reach + 1):
-        there = np.flatnonzero((k <= before) & (k > before - starts))
-        pair = by_left[k, there] * (rows + 1) + by_right[LENGTH - k, there]
-        _, first, own = np.unique(pair, return_index=True, return_inverse=True)
-        repeated[there, k] = source[there[first[own]]] != source[there]
-    return repeated
+    flags = np.zeros((len(side), LENGTH - ANCHOR + 1), bool)
+    # Rows with the same text are compared once, by the first of them.
+    firsts: dict[tuple, int] = {}
+    like = np.array([firsts.setdefault(key, row) for row, key in enumerate(zip(side.tolist(), before.tolist(), texts))])
+    unlike = np.unique(like)
+    _, kind, kinds = np.unique(side[unlike], return_inverse=True, return_counts=True)
+    rows = unlike[kinds[kind] > 1]
+    if len(rows):
+        rows = rows[np.argsort(side[rows], kind="stable")]
+        collection = np.unique(side[rows], return_inverse=True)[1]
+        sizes = np.array([len(texts[row]) for row in rows])
+        first = np.cumsum(sizes + 2) - sizes - 1  # each text has a 0 on both sides
+        codes = np.zeros((sizes + 2).sum(), np.int16)
+        place = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        codes[place] = np.frombuffer(b"".join(texts[row] for row in rows), np.uint8) + np.int16(1)
+        ranks = suffix_ranks(codes, np.repeat(collection, sizes + 2))
+
+        count = starts[rows]
+        owner = np.repeat(np.arange(len(rows)), count)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        order = np.lexsort((ranks[first[owner] + offset], collection[owner]))
+        owner, offset = owner[order], offset[order]
+        new = ~_same_strings(codes, first[owner] + offset) | (np.diff(collection[owner], prepend=-1) != 0)
+        earliest = np.minimum.reduceat(rows[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
+        flags[rows[owner], before[rows[owner]] - offset] = source[earliest] != source[rows[owner]]
+    # What a copy of an earlier row holds is there already, all of it.
+    reach = np.arange(flags.shape[1])
+    held = (reach <= before[:, None]) & (reach > (before - starts)[:, None])
+    return flags[like] | held & (source[like] != source)[:, None]
 
 
 def _compare(batches):
