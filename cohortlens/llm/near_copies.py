@@ -2,10 +2,13 @@
 
 All sets follow one global order, that of their n-grams' hashes.  Two sets
 that are similar enough share a known number of n-grams near their beginning.
-Sets that share too few of these with any others are out.  The rest meet where
-shared n-grams connect them and are joined through a prefix tree: sets with
-the same beginning share its overlap with the probing set, and a subtree is
-left as soon as the lengths that remain cannot reach the threshold.
+Sets that share too few of these with any others are out.  The few n-grams that
+linked sets differ in cannot break up all that they share, so some common
+n-grams follow each other in both.  The rest of the sets meet where such runs
+connect them, which passages that many documents quote hardly do.  Those that
+meet are joined through a prefix tree: sets with the same beginning share its
+overlap with the probing set, and a subtree is left as soon as the lengths that
+remain cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -50,11 +53,16 @@ def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     found = np.fromiter(map(hashes.__getitem__, (text or "").encode("utf-8", "replace").lower().split()), np.uint64)
     if not len(found):
         return found
-    size = min(words, len(found))
-    grams = np.full(len(found) - size + 1, size, np.uint64)
-    for at in range(size):
-        grams += found[at:len(found) - size + 1 + at] * _WEIGHTS[at]
-    return np.unique((grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9))
+    return np.unique(_hashes_of_runs(found, min(words, len(found))))
+
+
+def _hashes_of_runs(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` values that follow each other."""
+    n = max(0, len(values) - length + 1)
+    found = np.full(n, length, np.uint64)
+    for at in range(length):
+        found += values[at:n + at] * _WEIGHTS[at]
+    return (found ^ found >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def most_missing(size: int, percent: int) -> int:
@@ -72,6 +80,21 @@ def least_overlap(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def common_run(size: int, percent: int) -> int:
+    """How many common n-grams follow each other at least in two linked sets, by the size of the larger one.
+
+    Of ``u`` n-grams in either set both have ``percent * u / 100``.  The ``d``
+    others cut these into ``d + 1`` runs at most.
+    """
+    return min(len(_WEIGHTS), -(-percent * size // ((100 - percent) * size + 100)))
+
+
+def runs(own: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of runs of n-grams of an ordered set; every set that it links with has one of them too."""
+    shortest, longest = common_run(len(own), percent), common_run(100 * len(own) // percent, percent)
+    return np.concatenate([_hashes_of_runs(own, length) for length in range(shortest, longest + 1)])
+
+
 class PrefixTree:
     """Ordered sets that share their common beginnings."""
 
@@ -220,6 +243,19 @@ def _sets(docs: DataFrame, words: int, wanted) -> DataFrame:
     return docs.select("text", _bucket("doc_id").alias("bucket")).mapInArrow(sets, "set_key binary, grams binary")
 
 
+def _runs(sets: DataFrame, percent: int) -> DataFrame:
+    """The runs of each set, by its ``node``."""
+    def scan(batches):
+        for batch in batches:
+            found = [runs(np.frombuffer(grams.as_py(), np.uint64), percent) for grams in batch["grams"]]
+            if found:
+                nodes = np.repeat(batch["node"].to_numpy(), [len(own) for own in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(nodes)],
+                                                 ["run", "node"])
+
+    return sets.select("node", "grams").mapInArrow(scan, "run bigint, node bigint")
+
+
 def _bucket(doc_id):
     return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(DOCUMENT_BUCKETS))
 
@@ -244,27 +280,21 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     .withColumn("n_sets", F.count("*").over(in_gram)).where("n_sets > 1").drop("n_sets"), "shared-grams")
     # Sets with the same short identifier take each other's n-grams on, which adds candidates and loses none.
     open_sets = stored(shared.groupBy("set_id").agg(F.count("*").alias("n")).join(classes, "set_id")
-                       .where("n >= needed").select("set_id", "set_key", "first_id", "needed"), "open-sets")
-    # Passages that many documents share would connect them all.  Each set leaves out its most widespread
-    # n-grams, but less than half of those needed, so linked sets still have a common one left.
-    by_spread = Window.partitionBy("first_id").orderBy(F.desc("n_sets"), "gram")
-    holders = stored(shared.join(open_sets.drop("set_key"), "set_id").withColumn("n_sets", F.count("*").over(in_gram))
-                     .where("n_sets > 1").withColumn("nth", F.row_number().over(by_spread))
-                     .where("2 * nth > needed - 1").select("gram", "first_id"), "gram-holders")
-    meetings = connected_components(holders.join(holders.groupBy("gram").agg(F.min("first_id").alias("b")), "gram")
-                                    .select(F.col("first_id").alias("a"), "b"))
+                       .where("n >= needed").select("set_key", F.col("first_id").alias("node")), "open-sets")
+    wanted = np.zeros(DOCUMENT_BUCKETS, bool)
+    wanted[open_sets.select(_bucket("node").alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
+    sets = stored(_sets(known, words, spark.sparkContext.broadcast(wanted)).join(open_sets, "set_key")
+                  .dropDuplicates(["set_key"]), "sets")
+    meetings = connected_components(_runs(sets, percent).select(
+        F.col("node").alias("a"), F.min("node").over(Window.partitionBy("run")).alias("b")))
     # Every pair of blocks of a large meeting has a task of its own.
     meetings = meetings.unionByName(meetings.select(F.col("component").alias("node"), "component").distinct())
     blocks = meetings.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("blocks"))
-    met = (meetings.join(blocks, "component").join(open_sets.withColumnRenamed("first_id", "node"), "node")
+    met = (meetings.join(blocks, "component")
            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("set_key", "node", F.struct("component", F.least("block", "other").alias("low"),
-                                               F.greatest("block", "other").alias("high")).alias("meeting")))
-
-    wanted = np.zeros(DOCUMENT_BUCKETS, bool)
-    wanted[met.select(_bucket("node").alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
-    sets = _sets(known, words, spark.sparkContext.broadcast(wanted)).dropDuplicates(["set_key"])
+           .select("node", F.struct("component", F.least("block", "other").alias("low"),
+                                    F.greatest("block", "other").alias("high")).alias("meeting")))
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
@@ -272,7 +302,7 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    links = met.join(sets, "set_key").select("meeting", "node", "grams").groupBy("meeting").applyInArrow(
+    links = met.join(sets, "node").select("meeting", "node", "grams").groupBy("meeting").applyInArrow(
         link, "a bigint, b bigint")
     components = connected_components(links)
     groups = classes.join(components, classes["first_id"] == components["node"], "left").select(

@@ -47,6 +47,39 @@ def test_equals_brute_force(spark, monkeypatch, seed, group_sets):
         assert got == brute_force(rows, words, percent)
 
 
+def test_linked_sets_have_a_common_run():
+    rng = np.random.default_rng(5)
+    linked = 0
+    for percent in (60, 80, 85, 95):
+        for _ in range(3000):
+            size = int(rng.integers(1, 120))
+            all_grams = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            lacks = rng.permutation(size)[:rng.integers(0, (100 - percent) * size // 100 + 1)]
+            side = rng.integers(0, 2, len(lacks))
+            a, b = np.delete(all_grams, lacks[side == 0]), np.delete(all_grams, lacks[side == 1])
+            linked += len(lacks) > 0
+            assert len(np.intersect1d(nc.runs(a, percent), nc.runs(b, percent)))
+    assert linked > 5000
+
+
+def test_quoted_passages_do_not_bring_all_texts_together(spark, monkeypatch):
+    """Each text quotes a passage of the text before it, but no two are near copies."""
+    rng = random.Random(7)
+    passages = [[f"w{rng.randrange(10**9)}" for _ in range(100)] for _ in range(61)]
+    docs = spark.createDataFrame([(i, " ".join(passages[i] + passages[i + 1] + [f"own{i}x{j}" for j in range(200)]))
+                                  for i in range(60)], "doc_id long, text string")
+    met = []
+
+    def components(links):
+        met.append(connected_components(links))
+        return met[-1]
+
+    monkeypatch.setattr(nc, "connected_components", components)
+    assert {r.component_id for r in nc.near_copies(docs, 5, 80).collect()} == set(range(60))
+    largest = met[0].groupBy("component").count().agg({"count": "max"}).first()[0]
+    assert (largest or 0) < 10
+
+
 def test_odd_tables(spark):
     assert nc.near_copies(spark.createDataFrame([], "doc_id long, text string"), 4, 85).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, "x")], "doc_id long, text string")
