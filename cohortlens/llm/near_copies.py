@@ -27,7 +27,7 @@ from cohortlens.llm.components import connected_components
 #: Sets that meet in one task; larger groups are joined block by block.
 GROUP_SETS = 2000
 #: Buckets that narrow the documents whose sets are sent on.
-DOCUMENT_BUCKETS = 1 << 20
+DOCUMENT_BUCKETS = 1 << 23
 
 #: Words whose hashes a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
