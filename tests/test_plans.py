@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from cohortlens.plans import queries, tables
+from cohortlens.plans import cleaning, queries, tables
+from cohortlens.session import run_dir
+from cohortlens.sources.parts import PartStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -49,3 +51,13 @@ def test_only_needed_panel_columns_are_read_for_audits(spark, sf001):
     plan = executed(queries.panel_month_volume(spark, sf001))
     assert sorted(scanned_columns(plan)) == ["act_period", "loan_id", "zero_bal_code"]
     assert len(tables.panel(spark, sf001).columns) == 108
+
+
+def test_cleaning_writes_all_full_rows_in_one_pass(spark, sf001, monkeypatch):
+    write, passes = PartStore.write, []
+    monkeypatch.setattr(PartStore, "write", lambda self, table, rows, **options: (
+        passes.append((table, rows.count())), write(self, table, rows, **options))[1])
+    panel = tables.panel(spark, sf001)
+    cleaning.clean_panel(panel, run_dir(spark, "cleaning_pass"))
+    full = [rows for table, rows in passes if table == "panel"]
+    assert full[0] == panel.count() and sum(full[1:]) < full[0] / 10
