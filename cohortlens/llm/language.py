@@ -29,8 +29,10 @@ TRIGRAMS = 1 << 16
 SCRIPT_SHARE = 0.01
 #: Log-likelihood that a change of language must win back.
 SWITCH_PENALTY = 12.0
-#: Characters scored at once, which bounds a task's memory.
+#: Characters whose words get their languages at once.
 BLOCK_CHARS = 1_000_000
+#: Characters whose trigrams are held at once, which bounds a task's memory.
+TRIGRAM_CHARS = 200_000
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -64,11 +66,11 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, ...]:
     return firsts, ends, scripts[codes[firsts]], ((hashed ^ hashed >> 15) % TRIGRAMS).astype(np.int32), low != 32
 
 
-def _blocks(texts: list[str]):
-    """Index ranges of neighbouring texts with about BLOCK_CHARS characters together."""
+def _blocks(texts: list[str], most: int):
+    """Index ranges of neighbouring texts with about ``most`` characters together."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_CHARS:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text) + 1
@@ -87,15 +89,26 @@ class LanguageModel:
         self.writes = (scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(1, keepdims=True), 1)).T.copy()
         self.writes |= ~self.writes.any(1, keepdims=True)  # an unseen script leaves every language open
 
+    def _word_scores(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Of joined texts: words' first and last positions, and their scores in each language."""
+        found, start = [], 0
+        for a, b in _blocks(texts, TRIGRAM_CHARS):
+            firsts, ends, scripts, grams, _ = _trigrams(texts[a:b])
+            sums = np.zeros((len(grams) + 1, len(self.languages)))
+            np.cumsum(self.likelihood[grams], axis=0, out=sums[1:])
+            found.append((firsts + start, ends + start,
+                          np.where(self.writes[scripts], sums[ends] - sums[firsts], -1e6)))
+            start += sum(len(text) + 1 for text in texts[a:b])
+        return tuple(map(np.concatenate, zip(*found)))
+
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, str]]]:
         """Spans of one language in each text: first character, end and language."""
-        firsts, ends, scripts, grams, _ = _trigrams(texts)
         found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
-        if not len(firsts) or not self.languages:
+        if not texts or not self.languages:
+            return found
+        firsts, ends, scores = self._word_scores(texts)
+        if not len(firsts):
             return found
-        sums = np.zeros((len(grams) + 1, len(self.languages)))
-        np.cumsum(self.likelihood[grams], axis=0, out=sums[1:])
-        scores = np.where(self.writes[scripts], sums[ends] - sums[firsts], -1e6)
         offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
         text_of = np.searchsorted(offsets, firsts, side="right") - 1
         moves = -SWITCH_PENALTY * (1 - np.eye(len(self.languages)))
@@ -121,7 +134,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
             for name in set(names):
                 own = [t for t, n in zip(texts, names) if n == name]
                 total = totals.setdefault(name, np.zeros(TRIGRAMS + len(SCRIPTS), np.int64))
-                for a, b in _blocks(own):
+                for a, b in _blocks(own, TRIGRAM_CHARS):
                     firsts, ends, scripts, grams, is_letter = _trigrams(own[a:b])
                     total[:TRIGRAMS] += np.bincount(grams[is_letter], minlength=TRIGRAMS)
                     total[TRIGRAMS:] += np.bincount(scripts, ends - firsts, len(SCRIPTS)).astype(np.int64)
@@ -151,7 +164,7 @@ def language_column(text, model: LanguageModel, session):
 
     def detect(column: pa.Array) -> pa.Array:
         texts, out = [t or "" for t in column.to_pylist()], []
-        for a, b in _blocks(texts):
+        for a, b in _blocks(texts, BLOCK_CHARS):
             for spans in shared.value.spans(texts[a:b]):
                 sizes: dict[str, int] = {}
                 for start, end, name in spans:

@@ -260,6 +260,21 @@ def _bucket(doc_id):
     return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(DOCUMENT_BUCKETS))
 
 
+def buckets_of(rows: DataFrame, column: str):
+    """Broadcast flags of the buckets that hold values of an integer column."""
+    found = np.zeros(DOCUMENT_BUCKETS, bool)
+    found[rows.select(_bucket(column).alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
+    return rows.sparkSession.sparkContext.broadcast(found)
+
+
+def in_buckets(column: str, buckets):
+    """Whether the bucket of a value is flagged: always for the values it was made of, rarely for others."""
+    def flagged(bucket: pa.Array) -> pa.Array:
+        return pa.array(buckets.value[bucket.to_numpy(zero_copy_only=False)])
+
+    return F.arrow_udf(flagged, "boolean")(_bucket(column))
+
+
 def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Groups of documents linked by similar sets of ``words``-grams.
 
@@ -269,7 +284,6 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     without words links with nothing.  Rows without ``doc_id`` neither link
     nor get a component.
     """
-    spark = docs.sparkSession
     known = docs.where("doc_id IS NOT NULL")
     rows = stored(_keys(docs, words, percent), "set-keys")
     classes = rows.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
@@ -281,9 +295,7 @@ def near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # Sets with the same short identifier take each other's n-grams on, which adds candidates and loses none.
     open_sets = stored(shared.groupBy("set_id").agg(F.count("*").alias("n")).join(classes, "set_id")
                        .where("n >= needed").select("set_key", F.col("first_id").alias("node")), "open-sets")
-    wanted = np.zeros(DOCUMENT_BUCKETS, bool)
-    wanted[open_sets.select(_bucket("node").alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
-    sets = stored(_sets(known, words, spark.sparkContext.broadcast(wanted)).join(open_sets, "set_key")
+    sets = stored(_sets(known, words, buckets_of(open_sets, "node")).join(open_sets, "set_key")
                   .dropDuplicates(["set_key"]), "sets")
     meetings = connected_components(_runs(sets, percent).select(
         F.col("node").alias("a"), F.min("node").over(Window.partitionBy("run")).alias("b")))

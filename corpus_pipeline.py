@@ -50,9 +50,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
                      .select("key", "component"), "copies")
     first = (known.select("key", "doc_id").join(crowded, "key").groupBy("component")
              .agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key"))
-    one_each = keyed.join(first.withColumnRenamed("key", key), key, "left_semi").dropDuplicates([key])
-    alone = keyed.join(crowded.select(F.col("key").alias(key)), key, "left_anti")
-    return alone.unionByName(one_each).select(*docs.columns)
+    gone = crowded.join(first, "key", "left_anti").select(F.col("key").alias(key))
+    # Only texts that may be copies move between tasks; most stay where they are read.
+    may_be_copy = F.col(key).isNotNull() & near_copies.in_buckets(key, near_copies.buckets_of(crowded, "key"))
+    one_each = keyed.where(may_be_copy).join(gone, key, "left_anti").dropDuplicates([key])
+    return keyed.where(~may_be_copy).unionByName(one_each).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
+import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.llm import jobs
+from cohortlens.llm import jobs, language
 from cohortlens.llm.language import language_column, learn_languages
 
 
@@ -32,3 +33,15 @@ def test_nothing_to_learn_from(spark):
     model = learn_languages(spark.createDataFrame([], "lang string, text string"))
     docs = spark.createDataFrame([("some text",)], "text string")
     assert docs.select(language_column(F.col("text"), model, spark).alias("x")).first().x.lang == "und"
+
+
+def test_trigrams_of_few_texts_are_held_at_once(monkeypatch):
+    counts = np.random.default_rng(1).integers(1, 50, (2, language.TRIGRAMS + len(language.SCRIPTS)))
+    model = language.LanguageModel({"aa": counts[0], "bb": counts[1]})
+    texts = ["", "12", *(f"word{i} and more of them, number {i}" * (i % 5) for i in range(200)), ""]  # made up
+    together = model.spans(texts)
+    held, trigrams = [], language._trigrams
+    monkeypatch.setattr(language, "_trigrams", lambda own: held.append(sum(map(len, own))) or trigrams(own))
+    monkeypatch.setattr(language, "TRIGRAM_CHARS", 500)
+    assert model.spans(texts) == together
+    assert max(held) <= 500

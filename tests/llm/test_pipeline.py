@@ -32,6 +32,22 @@ def test_near_copies_are_told_by_text(spark, sf001):
     assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, plain), (0, plain), (1, plain), (2, own), (4, third)])
 
 
+def test_texts_without_copies_stay_where_they_are_read(spark, sf001):
+    # Made-up documents, too many to send the list of copies to every task.
+    docs = spark.createDataFrame([(1, "a plain text"), (2, "a plain text"), (3, "another one")], "doc_id long, text string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        left = corpus_pipeline.drop_near_copies(spark, docs, sf001)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+    finally:
+        spark.conf.set(threshold, before)
+    in_place, moved = plan.split("Union", 1)[1].split("\n   +- ", 1)
+    assert "Exchange" not in in_place and "Exchange" in moved
+
+
 def test_whole_run(spark, sf001):
     assert 0 < corpus_pipeline.run(spark, sf001).count() < spark.read.parquet(f"{sf001}/documents.parquet").count()
 
