@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-A text is first cut into pieces of white space followed by other characters.
-The split pattern of the vocabulary never matches across the end of such a
-piece, so pieces can be encoded one by one and repeated pieces only once.
+A text goes to the encoder in long stretches, which end where the split pattern
+of the vocabulary always ends a match.  Nothing of a text is remembered, so a
+worker needs little more memory than its vocabulary.
 
 Very long texts are cut into overlapping chunks that different tasks encode.
-A chunk starts anywhere; its own piece boundaries fall in step with those of
-the text at the first boundary after its start.  What lies before that point
+A chunk starts anywhere; its own matches fall in step with those of the text at
+the first boundary after its start.  What lies before that point
 is left to the previous chunk, which carries the same characters as overlap.
 """
 
@@ -26,9 +26,10 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+#: Takes a text as one match.
+WHOLE_PATTERN = r"(?s).+"
 #: Characters with the Unicode property White_Space.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Places where the split pattern always ends a match: before white space, and between a letter or digit and a
 #: punctuation mark.  Only characters that every version of Unicode puts in the same class count.
 BOUNDARY = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])|(?<=[0-9A-Za-z\u00c0-\u00d6\u0430-\u044f\u3041-\u3096\u30a1-\u30fa"
@@ -36,10 +37,9 @@ BOUNDARY = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])|(?<=[0-9A-Za-z\u00c0-\u00
 
 #: Characters of a text that one task encodes before another takes over.
 CHUNK_CHARS = 65_536
-#: Pieces whose ids a worker remembers before it starts afresh; they take about 20 MB.
-REMEMBERED_PIECES = 100_000
-#: White space longer than this is encoded without the split pattern, which cannot take runs of any length.
+#: White space from this length on is encoded without the split pattern, which cannot take runs of any length.
 LONG_SPACE = 1000
+LONG_SPACES = re.compile(f"[{SPACES}]{{{LONG_SPACE},}}")
 
 
 class Vocabulary:
@@ -47,8 +47,7 @@ class Vocabulary:
 
     def __init__(self, lines: bytes):
         self.lines = lines
-        self._known: dict[str, bytes] = {}
-        self._encoding = self._unsplit = None
+        self._encodings: dict[str, tiktoken.Encoding] = {}
 
     def __getstate__(self):
         return self.lines
@@ -72,34 +71,33 @@ class Vocabulary:
             table[rank] = token
         return pa.array(table, pa.large_binary())
 
-    def piece_ids(self, piece: str) -> list[int]:
-        """Ids of white space followed by other characters, or of either alone."""
-        if self._encoding is None:
-            ranks = self.ranks()
-            self._encoding, self._unsplit = (
-                tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-                for pattern in (SPLIT_PATTERN, r"(?s).+"))
-        if len(piece) > LONG_SPACE and piece[:LONG_SPACE].isspace():
-            # The last white space goes with what follows, if anything does; the others are one match.
-            rest = re.search(f"[^{SPACES}]", piece)
-            cut = rest.start() - 1 if rest else len(piece)
-            return self._unsplit.encode_ordinary(piece[:cut]) + self._encoding.encode_ordinary(piece[cut:])
-        return self._encoding.encode_ordinary(piece)
+    def _ids(self, text: str, pattern: str = SPLIT_PATTERN) -> np.ndarray:
+        """Ids of a text whose matches of ``pattern`` are encoded one by one."""
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks(),
+                                                         special_tokens={})
+        return np.array(self._encodings[pattern].encode_ordinary(text), np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as int32."""
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        known, out = self._known, []
-        for match in PIECE.finditer(text):
-            piece = match[0]
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self.piece_ids(piece), np.int32).tobytes()
-                if len(piece) < 64:
-                    known[piece] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        out, start = [], 0
+        for run in LONG_SPACES.finditer(text):
+            # The last white space goes with what follows, if anything does; the others are one match.
+            last = run.end() if run.end() == len(text) else run.end() - 1
+            out += [self._ids(part) for part in stretches(text[start:run.start()])]
+            out.append(self._ids(text[run.start():last], WHOLE_PATTERN))
+            start = last
+        out += [self._ids(part) for part in stretches(text[start:] if start else text)]
+        return out[0] if len(out) == 1 else np.concatenate(out)
+
+
+def stretches(text: str, size: int = CHUNK_CHARS) -> Iterator[str]:
+    """The text in parts of ``size`` characters or more that end where the split pattern always ends a match."""
+    start = 0
+    while start + size < len(text) and (end := BOUNDARY.search(text, start + size)):
+        yield text[start:end.start()]
+        start = end.start()
+    yield text[start:] if start else text
 
 
 def overlapping_chunks(text: str, size: int) -> Iterator[str]:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import tiktoken
 
@@ -57,6 +58,25 @@ def test_white_space_of_any_length():
     assert len(words.encode("\n" * 3_000_000 + "a")) > 1
 
 
+def test_long_texts_and_control_characters():
+    words = jobs.vocabulary()
+    tik = reference(words)
+    for text in ("\x1c" * 1001, "\x1d" * 1500 + " a", "It's 12 o'clock, \u6f22\u5b57\u3002 \n\n" * 20_000):
+        assert words.encode(text).tolist() == tik.encode_ordinary(text)
+
+
+def test_encoded_words_are_not_kept():
+    words = jobs.vocabulary()
+    words.encode("a")
+    tracemalloc.start()
+    try:
+        for start in range(0, 90_000, 1000):
+            words.encode(" ".join(map(str, range(start, start + 1000))))
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_without_white_space_are_not_copied():
     for text in ("漢字。" * 200_000, "x" * 500_000, "漢字" * 300_000):
         chunks = list(bpe.overlapping_chunks(text, 10_000))
