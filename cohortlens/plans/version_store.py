@@ -47,9 +47,11 @@ def add_versions(panel: DataFrame, lines: DataFrame, root: str) -> None:
                           .withColumn("delivery", F.unix_micros("delivered_at")).select(*VERSIONS.names))
     keys = [*LOAN_MONTH, "delivery"]
     deliveries = {str(row.delivery) for row in records.select("delivery").distinct().collect()}
-    held = store.read("versions", VERSIONS, deliveries).select(*keys, F.col("line_id").alias("held_line"))
-    new = materialize(records.join(held, same_keys(records, held, keys), "left")
-                      .where("held_line IS NULL OR line_id > held_line").select(*[records[c] for c in VERSIONS.names]))
+    new = records
+    if store.parts("versions") & deliveries:
+        held = store.read("versions", VERSIONS, deliveries).select(*keys, F.col("line_id").alias("held_line"))
+        new = materialize(records.join(held, same_keys(records, held, keys), "left")
+                          .where("held_line IS NULL OR line_id > held_line").select(*[records[c] for c in VERSIONS.names]))
     store.replace("versions", VERSIONS, "delivery", new.select(*keys), new, LOAN_MONTH + ["delivery"])
     if store.folders != before:
         store.commit()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.delivery import upsert_panel
 from cohortlens.plans import tables, version_store
-from cohortlens.session import run_dir
+from cohortlens.session import materialize, run_dir
 from cohortlens.sources.layout import PANEL_COLUMNS
 from cohortlens.sources.lines import parse_lines
 
@@ -36,6 +36,13 @@ def test_rerun_writes_nothing(spark, odd, store):
     assert version_store.PartStore(spark, store).folders == before
 
 
+def test_records_of_new_deliveries_are_written_out_once(spark, odd, monkeypatch):
+    written = []
+    monkeypatch.setattr(version_store, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    version_store.add_versions(tables.panel(spark, odd), tables.lines(spark, odd), run_dir(spark, "versions_new"))
+    assert len(written) == 1
+
+
 def test_panel_as_it_stood(spark, odd, store):
     panel, lines = tables.panel(spark, odd), tables.lines(spark, odd)
     times = [row.delivered_at for row in lines.select("delivered_at").distinct().orderBy("delivered_at").collect()]
