@@ -89,7 +89,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> int:
         """Aligns a new piece, which starts with a space; its groups are None where bytes differ."""
-        a, b = self.first.piece_ids(piece), self.second.processor.encode(piece[1:])
+        a, b = self.first.encode(piece).tolist(), self.second.processor.encode(piece[1:])
         links, groups = [], []
         if b"".join(map(self.bytes_b.__getitem__, b)) == piece.encode():
             i = j = group_i = group_j = 0
